@@ -17,30 +17,26 @@ ISO_LAYOUT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}
 INVOICE_DATE_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
 
 
-def _part(text: Column, layout: str, idx: int) -> Column:
-    return F.regexp_extract(text, layout, idx).cast("int")
-
-
 def _checked(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
     # make_timestamp rolls second 60 into the next minute and accepts year 0; a parsed text may not.
     ok = (year >= 1) & (second < 60)
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def _fields(text: Column) -> list[Column]:
+    # The layout test has already fixed the shape, so splitting on the separators is exact.
+    parts = F.split(text, "[-/ :]")
+    return [F.get(parts, i).try_cast("int") for i in range(6)]
+
+
 def _parse_us(text: Column) -> Column:
-    p = [_part(text, US_LAYOUT, i) for i in range(1, 6)]
-    return F.when(
-        text.rlike(US_LAYOUT),
-        _checked(p[2], p[0], p[1], p[3], p[4], F.lit(0)),
-    )
+    m, d, y, h, mi, _ = _fields(text)
+    return F.when(text.rlike(US_LAYOUT), _checked(y, m, d, h, mi, F.lit(0)))
 
 
 def _parse_iso(text: Column) -> Column:
-    p = [_part(text, ISO_LAYOUT, i) for i in range(1, 7)]
-    return F.when(
-        text.rlike(ISO_LAYOUT),
-        _checked(p[0], p[1], p[2], p[3], p[4], p[5]),
-    )
+    y, m, d, h, mi, sec = _fields(text)
+    return F.when(text.rlike(ISO_LAYOUT), _checked(y, m, d, h, mi, sec))
 
 
 def parse_invoice_date(text: Column, errors: str = "coerce") -> Column:

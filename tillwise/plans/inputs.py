@@ -6,19 +6,61 @@ raw ``invoice_lines`` table; tests compare the Spark results with them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import clean_transactions
-from tillwise.sources.tables import read_table
-from tillwise.sources.typed_lines import type_invoice_lines
+from tillwise.session import is_complete_table, job_dir
+from tillwise.sources.tables import read_table, table_path
+from tillwise.sources.typed_lines import read_typed_lines, type_invoice_lines, write_typed_lines
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of a table's file listing (names, sizes, modification times), from Spark's
+    file source metadata; the file contents are not read."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length", "modificationTime")
+        .orderBy("path")
+        .collect()
+    )
+    digest = hashlib.sha1()
+    for row in listing:
+        digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}\n".encode())
+    return digest.hexdigest()[:16]
+
+
+def build_typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed lines computed from the raw table (no materialisation)."""
+    raw = raw_lines(spark, tables_dir)
+    # Few large input splits would leave most cores idle during the parse; spread them
+    # once. With many input files (the normal case at scale) nothing is added.
+    parallelism = spark.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < parallelism:
+        raw = raw.repartition(parallelism)
+    return type_invoice_lines(raw)
+
+
 def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return type_invoice_lines(raw_lines(spark, tables_dir))
+    """The typed lines table every job starts from.
+
+    It is written once per version of the raw input to the shared working folder (keyed
+    by the input's file listing) and read back by later jobs, so the text parsing is
+    paid once instead of once per report.
+    """
+    key = input_fingerprint(spark, table_path(tables_dir, "invoice_lines"))
+    path = job_dir(spark, "typed_lines_by_input", key)
+    if not is_complete_table(spark, path):
+        write_typed_lines(build_typed_lines(spark, tables_dir), path)
+    return read_typed_lines(spark, path)
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillwise.functions.money import line_total as line_total_column
 from tillwise.functions.text import normalize_customer_id, null_if_missing
 from tillwise.operators import cleaning
 from tillwise.operators.sales import transaction_ids
-from tillwise.plans.inputs import CLEAN_LINES_CTE, PARSE_DATE_SQL, TYPED_LINES_CTE, clean_lines, raw_lines, typed_lines
+from tillwise.plans.inputs import CLEAN_LINES_CTE, build_typed_lines, PARSE_DATE_SQL, TYPED_LINES_CTE, clean_lines, raw_lines, typed_lines
 from tillwise.session import job_dir
 from tillwise.sources.typed_lines import read_typed_lines, write_typed_lines
 
@@ -22,7 +22,7 @@ def ingest_invoice_lines(spark: SparkSession, tables_dir: str, output_path: str
     """Read raw invoice lines with the fixed schema, type them and write the typed lines
     table (replacing any earlier one); return the table as written."""
     path = output_path or job_dir(spark, "typed_lines")
-    write_typed_lines(typed_lines(spark, tables_dir), path)
+    write_typed_lines(build_typed_lines(spark, tables_dir), path)
     return read_typed_lines(spark, path)
 
 

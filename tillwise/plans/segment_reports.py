@@ -136,20 +136,17 @@ def cluster_quality_sweep(
     spark: SparkSession, tables_dir: str, ks=range(2, 10), seed: int = 42, sample_size: int = SILHOUETTE_SAMPLE
 ) -> DataFrame:
     """Inertia and silhouette of k-means fits for each k (the elbow and silhouette charts)."""
-    z = standardize_rfm(spark, tables_dir).persist()
-    try:
-        rows = []
-        for k in ks:
-            fit = fit_kmeans(z, k=k, seed=seed, renumber=False)
-            pts = z.select(
-                F.col("customer_id").alias("point_id"),
-                nearest_cluster([F.col(c) for c in Z_COLUMNS], fit.centroids).alias("cluster"),
-                *Z_COLUMNS,
-            )
-            s = silhouette(pts, sample_size=sample_size).first()
-            rows.append((int(k), float(fit.inertia), s["silhouette"], int(s["customers"])))
-    finally:
-        z.unpersist()
+    z = standardize_rfm(spark, tables_dir).checkpoint()
+    rows = []
+    for k in ks:
+        fit = fit_kmeans(z, k=k, seed=seed, renumber=False)
+        pts = z.select(
+            F.col("customer_id").alias("point_id"),
+            nearest_cluster([F.col(c) for c in Z_COLUMNS], fit.centroids).alias("cluster"),
+            *Z_COLUMNS,
+        )
+        s = silhouette(pts, sample_size=sample_size).first()
+        rows.append((int(k), float(fit.inertia), s["silhouette"], int(s["customers"])))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, customers bigint")
 
 
