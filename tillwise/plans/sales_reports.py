@@ -113,3 +113,8 @@ FROM clean_lines GROUP BY customer_id
 
 RFM_SQL = rfm_sql(1)
 RFM_OFFSET0_SQL = rfm_sql(0)
+
+DAILY_REVENUE_SQL = f"""WITH {CLEAN_LINES_CTE}
+SELECT CAST(invoice_date AS DATE) AS invoice_day, {_MONEY} AS revenue, count(*) AS lines
+FROM clean_lines WHERE invoice_date IS NOT NULL GROUP BY invoice_day
+"""

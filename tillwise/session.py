@@ -84,3 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """A table folder whose writing job finished (it holds Spark's _SUCCESS marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def list_dir(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
