@@ -118,3 +118,21 @@ DAILY_REVENUE_SQL = f"""WITH {CLEAN_LINES_CTE}
 SELECT CAST(invoice_date AS DATE) AS invoice_day, {_MONEY} AS revenue, count(*) AS lines
 FROM clean_lines WHERE invoice_date IS NOT NULL GROUP BY invoice_day
 """
+
+
+def approx_country_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillwise.operators.approximate import approx_country_invoices as estimate
+
+    return estimate(clean_lines(spark, tables_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillwise.operators.approximate import approx_monthly_active_customers as estimate
+
+    return estimate(clean_lines(spark, tables_dir))
+
+
+def approx_line_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillwise.operators.approximate import approx_quantiles
+
+    return approx_quantiles(clean_lines(spark, tables_dir), ["quantity", "unit_price", "total_price"])
