@@ -59,32 +59,43 @@ def segment_inertia(labelled: DataFrame, model: SegmentModel) -> DataFrame:
     return scored.agg(F.sum(d).alias("inertia"), F.count(F.lit(1)).alias("customers"))
 
 
-def segment_sales(lines: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Clean lines of customers with a named segment, with that segment.
-
-    The customer table is joined by key; AQE broadcasts it only when its measured
-    size is under the broadcast threshold, else a shuffle join is used.
-    """
-    seg = labelled.filter(F.col("segment").isNotNull()).select("customer_id", "segment")
-    return lines.join(seg, "customer_id")
+def _named(labelled: DataFrame) -> DataFrame:
+    return labelled.filter(F.col("segment").isNotNull()).select("customer_id", "segment")
 
 
 def segment_monthly_revenue(lines: DataFrame, labelled: DataFrame) -> DataFrame:
-    sales = segment_sales(lines.filter(F.col("invoice_date").isNotNull()), labelled)
-    return sales.groupBy(month_period(F.col("invoice_date")).alias("month"), "segment").agg(
-        F.sum("total_price").cast("double").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+    """Monthly revenue and buying customers per named segment.
+
+    Lines are first reduced to one row per (customer, month), combined map-side, so
+    the join with the customer table moves customer-months instead of raw lines and a
+    heavy account is one row per month, not a hot join key.
+    """
+    per_customer = (
+        lines.filter(F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", month_period(F.col("invoice_date")).alias("month"))
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+    joined = per_customer.join(_named(labelled), "customer_id")
+    return joined.groupBy("month", "segment").agg(
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
 def segment_top_products(lines: DataFrame, labelled: DataFrame, n: int = 10) -> DataFrame:
     """Per segment, the n descriptions with the most units; ties by description.
 
-    The rank filter becomes a WindowGroupLimit, so each task keeps only its local top n
-    per segment before the window's shuffle.
+    Units are summed per (customer, description) before the join with the customer
+    table. The rank filter becomes a WindowGroupLimit, so each task keeps only its
+    local top n per segment before the window's shuffle.
     """
-    sales = segment_sales(lines.filter(F.col("description").isNotNull()), labelled)
-    totals = sales.groupBy("segment", "description").agg(F.sum("quantity").alias("quantity"))
+    per_customer = (
+        lines.filter(F.col("description").isNotNull())
+        .groupBy("customer_id", "description")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    joined = per_customer.join(_named(labelled), "customer_id")
+    totals = joined.groupBy("segment", "description").agg(F.sum("quantity").alias("quantity"))
     w = Window.partitionBy("segment").orderBy(F.desc("quantity"), F.asc("description"))
     return (
         totals.withColumn("rank", F.row_number().over(w))
