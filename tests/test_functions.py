@@ -78,3 +78,29 @@ def test_calendar_columns(spark):
     row = df.select(*[c.alias(n) for n, c in calendar_parts(F.col("ts")).items()], month_period(F.col("ts")), weekday_name(F.col("ts"))).first()
     assert tuple(row)[:5] == (2031, 3, 2, 23, dt.date(2031, 3, 2))
     assert tuple(row)[5:] == ("2031-03", "Sunday")
+
+
+def test_whole_days_ignore_the_session_time_zone(spark):
+    from tillwise.operators.rfm import add_days, whole_days_between
+
+    rows = [
+        ("2031-03-08 12:00:00", "2031-03-09 11:00:00", 0),
+        ("2031-03-08 12:00:00", "2031-03-09 12:00:00", 1),
+        ("2031-03-08 23:59:59", "2031-03-10 00:00:00", 1),
+        ("2031-03-09 01:30:00", "2031-03-09 03:30:00", 0),
+        ("2031-11-01 12:00:00", "2031-11-02 12:00:00", 1),
+        ("2031-01-02 10:00:00", "2031-01-01 11:00:00", -1),
+    ]
+    df = spark.createDataFrame(rows, "a string, b string, d int").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"), "d"
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Australia/Lord_Howe"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in df.select(whole_days_between(F.col("a"), F.col("b"))).collect()]
+            assert got == [r[2] for r in rows], zone
+            shifted = df.select(add_days(F.col("a"), 1).alias("s")).first()["s"]
+            assert shifted == dt.datetime(2031, 3, 9, 12, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

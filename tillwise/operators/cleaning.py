@@ -26,16 +26,26 @@ def is_positive() -> Column:
     return F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False))
 
 
+# Filter forms of the rules, written so Parquet can evaluate them in the scan: a
+# filter drops rows whose predicate is null, so no coalesce is needed there.
+def not_cancelled_filter() -> Column:
+    return F.col("invoice_no").isNull() | ~F.col("invoice_no").startswith("C")
+
+
+def positive_filter() -> Column:
+    return (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+
+
 def drop_missing_customer(lines: DataFrame) -> DataFrame:
     return lines.filter(has_customer())
 
 
 def drop_cancellations(lines: DataFrame) -> DataFrame:
-    return lines.filter(~is_cancellation())
+    return lines.filter(not_cancelled_filter())
 
 
 def keep_positive(lines: DataFrame) -> DataFrame:
-    return lines.filter(is_positive())
+    return lines.filter(positive_filter())
 
 
 def cancelled_lines(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_days_between(start: Column, end: Column) -> Column:
+    """Whole elapsed 24-hour periods from ``start`` to ``end`` (naive times), rounded down.
+
+    Calendar days between the dates, less one when the end's time of day is earlier
+    than the start's. Everything is wall-clock arithmetic, so no time zone (and no
+    daylight-saving shift) can enter.
+    """
+    def time_of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.date_part(F.lit("SECOND"), t)
+
+    days = F.datediff(F.to_date(end), F.to_date(start))
+    return (days - F.when(time_of_day(end) < time_of_day(start), 1).otherwise(0)).cast("bigint")
+
+
+def add_days(ts: Column, days: int) -> Column:
+    """A naive time plus whole days, as wall-clock arithmetic."""
+    return ts + F.make_dt_interval(F.lit(days))
+
+
 def snapshot_value(lines: DataFrame, offset_days: int = 1) -> Column:
     """Latest cleaned sale time plus ``offset_days`` whole days, as a scalar subquery.
 
@@ -13,13 +32,13 @@ def snapshot_value(lines: DataFrame, offset_days: int = 1) -> Column:
     needed to hand it to every customer row.
     """
     latest = lines.select(F.max("invoice_date").alias("latest"))
-    return latest.select(F.timestamp_add("DAY", F.lit(offset_days), F.col("latest"))).scalar()
+    return latest.select(add_days(F.col("latest"), offset_days)).scalar()
 
 
 def snapshot_date(lines: DataFrame, offset_days: int = 1) -> DataFrame:
     """One row: the snapshot time and its offset."""
     return lines.agg(
-        F.timestamp_add("DAY", F.lit(offset_days), F.max("invoice_date")).alias("snapshot"),
+        add_days(F.max("invoice_date"), offset_days).alias("snapshot"),
         F.lit(offset_days).cast("int").alias("offset_days"),
     )
 
@@ -40,7 +59,7 @@ def customer_rfm(lines: DataFrame, offset_days: int = 1, keep_exact_monetary: bo
     )
     cols = [
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).cast("bigint").alias("recency"),
+        whole_days_between(F.col("last_purchase"), snapshot).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary_exact").cast("double").alias("monetary"),
     ]

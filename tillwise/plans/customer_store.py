@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.operators.rfm import add_days, whole_days_between
 from tillwise.session import is_complete_table, list_dir, path_exists
 
 INVOICES_BUCKETED = T.StructType(
@@ -132,10 +133,10 @@ def customer_rfm(spark: SparkSession, store: str, offset_days: int = 1) -> DataF
     """RFM from the customer table, with the snapshot from all merged lines: the latest
     purchase over all customers plus ``offset_days``."""
     table = customer_table(spark, store)
-    snapshot = table.select(F.timestamp_add("DAY", F.lit(offset_days), F.max("last_purchase"))).scalar()
+    snapshot = table.select(add_days(F.max("last_purchase"), offset_days)).scalar()
     return table.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).cast("bigint").alias("recency"),
+        whole_days_between(F.col("last_purchase"), snapshot).alias("recency"),
         "frequency",
         F.col("monetary_exact").cast("double").alias("monetary"),
     )
