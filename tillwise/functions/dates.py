@@ -68,10 +68,11 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
 
 
 def month_period(ts: Column) -> Column:
-    """Year-month bucket as zero-padded text, e.g. '2031-03'."""
-    return F.date_format(ts, "yyyy-MM")
+    """Year-month bucket as zero-padded text, e.g. '2031-03' (from the calendar date,
+    so no session time zone enters)."""
+    return F.date_format(F.to_date(ts), "yyyy-MM")
 
 
 def weekday_name(ts: Column) -> Column:
     """Full English day name, e.g. 'Monday' (``dayname`` would give only 'Mon')."""
-    return F.date_format(ts, "EEEE")
+    return F.date_format(F.to_date(ts), "EEEE")
