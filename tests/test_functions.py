@@ -104,3 +104,16 @@ def test_whole_days_ignore_the_session_time_zone(spark):
             assert shifted == dt.datetime(2031, 3, 9, 12, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_strict_parse_fails_exactly_when_invalid_texts_exist(spark):
+    from tests.support import data_dir
+    from tillwise.plans.line_reports import invalid_invoice_dates
+
+    tables = data_dir("sf0.001")
+    report = invalid_invoice_dates(spark, tables)
+    if report.count() > 0:
+        with pytest.raises(PySparkException):
+            invalid_invoice_dates(spark, tables, fail_on_invalid=True)
+    else:
+        assert invalid_invoice_dates(spark, tables, fail_on_invalid=True).count() == 0

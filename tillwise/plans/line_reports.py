@@ -70,8 +70,14 @@ def parse_invoice_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def invalid_invoice_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice time texts that parse in neither layout, with the lines carrying each."""
+def invalid_invoice_dates(spark: SparkSession, tables_dir: str, fail_on_invalid: bool = False) -> DataFrame:
+    """Invoice time texts that parse in neither layout, with the lines carrying each.
+
+    With ``fail_on_invalid`` the strict parse runs over all lines first and the job
+    fails on the first invalid text, which happens exactly when this report has rows.
+    """
+    if fail_on_invalid:
+        strict_date_check(spark, tables_dir)
     texts = _raw_date_texts(spark, tables_dir).filter(F.col("invoice_date_text").isNotNull())
     bad = texts.filter(parse_date(null_if_missing(F.col("invoice_date_text"))).isNull())
     return bad.groupBy("invoice_date_text").agg(F.count(F.lit(1)).alias("lines"))
