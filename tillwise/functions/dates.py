@@ -23,29 +23,39 @@ def _checked(year: Column, month: Column, day: Column, hour: Column, minute: Col
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def _fields(text: Column) -> list[Column]:
-    # The layout test has already fixed the shape, so splitting on the separators is exact.
-    parts = F.split(text, "[-/ :]")
+def date_parts(text: Column) -> Column:
+    """The numbers of an invoice time text, split on its separators.
+
+    One separator character keeps the split on Java's fast path (no regex per row).
+    Only the layout test decides whether the numbers form a time.
+    """
+    return F.split(F.translate(text, "-/:", "   "), " ")
+
+
+def _fields(parts: Column) -> list[Column]:
     return [F.get(parts, i).try_cast("int") for i in range(6)]
 
 
-def _parse_us(text: Column) -> Column:
-    m, d, y, h, mi, _ = _fields(text)
+def _parse_us(text: Column, parts: Column) -> Column:
+    m, d, y, h, mi, _ = _fields(parts)
     return F.when(text.rlike(US_LAYOUT), _checked(y, m, d, h, mi, F.lit(0)))
 
 
-def _parse_iso(text: Column) -> Column:
-    y, m, d, h, mi, sec = _fields(text)
+def _parse_iso(text: Column, parts: Column) -> Column:
+    y, m, d, h, mi, sec = _fields(parts)
     return F.when(text.rlike(ISO_LAYOUT), _checked(y, m, d, h, mi, sec))
 
 
-def parse_invoice_date(text: Column, errors: str = "coerce") -> Column:
+def parse_invoice_date(text: Column, errors: str = "coerce", parts: Column | None = None) -> Column:
     """Invoice time text to ``timestamp_ntz``.
 
     ``errors='coerce'`` gives null for text in neither layout and keeps the row;
-    ``errors='raise'`` fails the query on the first such non-null text.
+    ``errors='raise'`` fails the query on the first such non-null text. ``parts`` may
+    pass ``date_parts(text)`` computed in an earlier projection, so the split runs
+    once per row instead of once per field.
     """
-    parsed = F.coalesce(_parse_us(text), _parse_iso(text))
+    parts = date_parts(text) if parts is None else parts
+    parsed = F.coalesce(_parse_us(text, parts), _parse_iso(text, parts))
     if errors == "coerce":
         return parsed
     if errors == "raise":
