@@ -133,9 +133,13 @@ def fit_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 4
 
 
 def cluster_quality_sweep(
-    spark: SparkSession, tables_dir: str, ks=range(2, 10), seed: int = 42, sample_size: int = SILHOUETTE_SAMPLE
+    spark: SparkSession, tables_dir: str, ks=range(2, 10), seed: int = 42, sample_size: int | None = None
 ) -> DataFrame:
-    """Inertia and silhouette of k-means fits for each k (the elbow and silhouette charts)."""
+    """Inertia and silhouette of k-means fits for each k (the elbow and silhouette charts).
+
+    The silhouette is exact (every pair of customers) unless ``sample_size`` asks for
+    the sampled estimate, which keeps the sweep linear for very large customer bases.
+    """
     z = standardize_rfm(spark, tables_dir).checkpoint()
     rows = []
     for k in ks:
