@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -58,21 +56,6 @@ def build_session(app_name: str = "tillwise", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, as ``--py-files`` would.
-
-    Done once per session; a no-op when the workers can already import it.
-    """
-    if spark.conf.get("spark.tillwise.shipped", "false") == "true":
-        return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = shutil.make_archive(
-        os.path.join(tempfile.mkdtemp(prefix="tillwise-pkg-"), PACKAGE_FOLDER), "zip", root, PACKAGE_FOLDER
-    )
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("spark.tillwise.shipped", "true")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's Hadoop file system (any scheme)."""
     jvm = spark.sparkContext._jvm
