@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,27 @@ def add_days(ts: Column, days: int) -> Column:
     return ts + F.make_dt_interval(F.lit(days))
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A naive time as a ``timestamp_ntz`` literal (no session zone conversion)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def snapshot_time(lines: DataFrame, offset_days: int = 1) -> dt.datetime | None:
+    """Latest cleaned sale time plus ``offset_days`` whole days (one aggregate, one value)."""
+    latest = lines.agg(F.max("invoice_date").alias("latest")).first()["latest"]
+    return None if latest is None else latest + dt.timedelta(days=offset_days)
+
+
 def snapshot_value(lines: DataFrame, offset_days: int = 1) -> Column:
-    """Latest cleaned sale time plus ``offset_days`` whole days, as a scalar subquery.
+    """The snapshot as a literal.
 
-    Catalyst runs it once and inlines the value, so no join or single-task window is
-    needed to hand it to every customer row.
+    It is computed once and handed to every customer row as a constant: no join, no
+    single-task window, and the recency arithmetic that Catalyst copies into the
+    scoring expressions stays constant-folded.
     """
-    latest = lines.select(F.max("invoice_date").alias("latest"))
-    return latest.select(add_days(F.col("latest"), offset_days)).scalar()
+    return ntz_literal(snapshot_time(lines, offset_days))
 
 
 def snapshot_date(lines: DataFrame, offset_days: int = 1) -> DataFrame:

@@ -36,8 +36,10 @@ def cluster_summary(labelled: DataFrame) -> DataFrame:
 def segment_distribution(labelled: DataFrame) -> DataFrame:
     """Customers per segment and their share in percent (one place, ties to even), largest first."""
     named = labelled.filter(F.col("segment").isNotNull())
-    total = named.select(F.count(F.lit(1))).scalar()
     counts = named.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
+    # The total comes from the per-segment counts (a few rows); the subquery shares the
+    # counts' exchange, so the customers are aggregated once.
+    total = counts.select(F.sum("customers")).scalar()
     share = F.col("customers").cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)")
     return counts.select(
         "segment", "customers", F.bround(share, 1).cast("double").alias("percent")
