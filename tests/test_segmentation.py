@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tillwise.operators import silhouette as sil
 from tillwise.operators.kmeans import fit_kmeans
 from tillwise.operators.segmentation import (
-    Z_COLUMNS,
     SegmentModel,
     fit_scaler,
     label_segments,

@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import clean_transactions
 from tillwise.session import is_complete_table, job_dir
