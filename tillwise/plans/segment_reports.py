@@ -285,3 +285,33 @@ SELECT customer_id,
        (monetary - mm) / CASE WHEN sm = 0 THEN 1.0 ELSE sm END AS z_monetary
 FROM dated, st
 """
+
+# Exact silhouette in SQL over every pair of assigned customers (quadratic; a test oracle).
+SILHOUETTE_SCORE_SQL = f"""WITH {_MODEL_CTE},
+pts AS (SELECT customer_id AS id, cluster, z_recency AS x, z_frequency AS y, z_monetary AS w
+        FROM labelled WHERE cluster IS NOT NULL),
+sums AS (
+  SELECT a.id, a.cluster AS own, b.cluster AS other_cluster,
+         sum(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) + (a.w - b.w) * (a.w - b.w))) AS d,
+         count(*) AS n
+  FROM pts a JOIN pts b ON true GROUP BY ALL
+),
+per_point AS (
+  SELECT id,
+         max(CASE WHEN other_cluster = own THEN d END) AS own_sum,
+         max(CASE WHEN other_cluster = own THEN n END) AS own_n,
+         min(CASE WHEN other_cluster <> own THEN d / n END) AS b
+  FROM sums GROUP BY id
+),
+s AS (
+  SELECT CASE WHEN own_n <= 1 OR b IS NULL OR greatest(own_sum / (own_n - 1), b) = 0 THEN 0.0
+              ELSE (b - own_sum / (own_n - 1)) / greatest(own_sum / (own_n - 1), b) END AS s
+  FROM per_point
+),
+shape AS (SELECT count(*) AS n, count(DISTINCT cluster) AS k FROM pts)
+SELECT CASE WHEN k >= 2 AND k <= n - 1 THEN (SELECT avg(s) FROM s) END AS silhouette,
+       n AS customers, CAST(k AS INTEGER) AS clusters
+FROM shape
+"""
+# The sampled silhouette scores every point while the customers fit in the sample.
+SILHOUETTE_SAMPLED_SQL = SILHOUETTE_SCORE_SQL
