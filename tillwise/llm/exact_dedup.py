@@ -110,7 +110,8 @@ def find_copies(docs: DataFrame, max_slots: int = MAX_SLOTS) -> DataFrame:
     )
     several = tested.filter("maybe").drop("maybe")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
-    groups = several.groupBy("text_sha256").agg(F.count("*").alias("group_size"), first)
+    # Written first, so the join has a shuffle of its own, which Spark can split for a text with very many copies.
+    groups = several.groupBy("text_sha256").agg(F.count("*").alias("group_size"), first).checkpoint()
     compared = several.join(groups, "text_sha256").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
