@@ -212,7 +212,9 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         links, to = verify_blocks(nodes, pdf["copies"].to_numpy(), left, right, grams, threshold)
         return pd.DataFrame({"node": nodes, "to": to, "links": links})
 
-    verified = paired.groupBy("root", "low", "high").applyInPandas(verify, "node bigint, to bigint, links bigint").checkpoint()
+    # Spread the pairs of blocks; grouping alone would leave a whole group where its root put it.
+    spread = paired.repartition("root", "low", "high").groupBy("root", "low", "high")
+    verified = spread.applyInPandas(verify, "node bigint, to bigint, links bigint").checkpoint()
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     classes = components(verified.select(F.col("node").alias("a"), F.col("to").alias("b")))
 
