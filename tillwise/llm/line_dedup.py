@@ -150,7 +150,8 @@ def _update(index: LineIndex, references: DataFrame, touched: DataFrame, min_doc
     """The index with new references, and filters that follow the lines in ``touched``."""
 
     def counts(table: DataFrame, name: str) -> DataFrame:
-        return table.join(touched, "line", "left_semi").groupBy("line").agg(F.count("*").alias(name))
+        # Counted before the join, so a very common line shrinks to one row in each map task.
+        return table.groupBy("line").agg(F.count("*").alias(name)).join(touched, "line", "left_semi")
 
     was = counts(index.references, "was") if not index.references.isEmpty() else index.references.select("line", F.lit(0).alias("was"))
     changed = touched.join(was, "line", "left").join(counts(references, "now"), "line", "left")
@@ -203,8 +204,8 @@ def repeated_lines(index: LineIndex, lines: DataFrame, min_docs: int = MIN_DOCS)
 
     asked = lines.select("line", index.shard()).groupBy("shard")
     known = index.filters.groupBy("shard").cogroup(asked).applyInPandas(probe, "line binary")
-    counted = index.references.join(known, "line", "left_semi").groupBy("line")
-    return counted.agg(F.count("*").alias("docs"), F.max("doc_id").alias("newest")).filter(F.col("docs") >= min_docs).drop("docs")
+    counted = index.references.groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("newest"))
+    return counted.filter(F.col("docs") >= min_docs).drop("docs").join(known, "line", "left_semi")
 
 
 def clean_documents(index: LineIndex, docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -216,7 +217,8 @@ def clean_documents(index: LineIndex, docs: DataFrame, min_docs: int = MIN_DOCS)
     with a null ``doc_id`` keep all lines, and rows that share an id count as one document.
     """
     lines = document_lines(docs).distinct()
-    repeated = repeated_lines(index, lines.select("line").distinct(), min_docs)
+    # Written first, so Spark can split the shuffle of a line that very many documents hold.
+    repeated = repeated_lines(index, lines.select("line").distinct(), min_docs).checkpoint()
     dropped = lines.join(repeated, "line").filter("doc_id < newest").groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
 
     @F.pandas_udf("n_lines bigint, n_dropped bigint, text string")
