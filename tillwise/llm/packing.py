@@ -198,11 +198,11 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = docs.sparkSession.sparkContext.broadcast(plan_sequences(histogram, capacity))
+    plan = plan_sequences(histogram, capacity)
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = plan.value.place(length.to_numpy(), rank.to_numpy())
+        sequence, offset = plan.place(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     ranked = pieces.join(firsts, ["length", "task"]).withColumn("place", place("length", F.col("first") + F.col("nth")))

@@ -177,12 +177,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     are null or not 0 or 1 are ignored; without any usable label all scores are 0.5.
     """
     texts, known = training_texts(docs, labels, sample)
-    network = train(texts, known) if texts else None
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    model = train(texts, known) if texts else None
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        model = shared.value
         return pd.Series([model.score(t) if model else 0.5 for t in texts], dtype="float64")
 
     held_out = F.coalesce(is_held_out(F.col("doc_id")), F.lit(False))

@@ -241,12 +241,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``access`` and ``hex`` for the fixed patterns, and ``learned`` for what the field adds
     outside of them. Null and empty texts have none; repeated rows are scanned one by one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train_field())
+    field = train_field()
 
     @F.pandas_udf("array<struct<kind:string,start:bigint,end:bigint>>")
     def scan(texts: pd.Series) -> pd.Series:
-        field = shared.value
-
         def secrets(text: str) -> list[tuple]:
             fixed = pattern_spans(text)
             more = [(a, b, 3) for a, b in learned_spans(text, field) if not any(s < b and a < e for s, e, _ in fixed)]
