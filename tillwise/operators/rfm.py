@@ -34,20 +34,15 @@ def ntz_literal(value: dt.datetime | None) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def snapshot_time(lines: DataFrame, offset_days: int = 1) -> dt.datetime | None:
-    """Latest cleaned sale time plus ``offset_days`` whole days (one aggregate, one value)."""
-    latest = lines.agg(F.max("invoice_date").alias("latest")).first()["latest"]
-    return None if latest is None else latest + dt.timedelta(days=offset_days)
-
-
 def snapshot_value(lines: DataFrame, offset_days: int = 1) -> Column:
-    """The snapshot as a literal.
+    """The latest sale time plus ``offset_days`` whole days, as a constant.
 
     It is computed once and handed to every customer row as a constant: no join, no
     single-task window, and the recency arithmetic that Catalyst copies into the
-    scoring expressions stays constant-folded.
+    scoring expressions stays constant-folded. Spark adds the days, as the result may lie
+    beyond the year 9999, where Python's dates end.
     """
-    return ntz_literal(snapshot_time(lines, offset_days))
+    return add_days(ntz_literal(lines.agg(F.max("invoice_date").alias("latest")).first()["latest"]), offset_days)
 
 
 def snapshot_date(lines: DataFrame, offset_days: int = 1) -> DataFrame:

@@ -158,8 +158,9 @@ def label_segments(
     rfm: DataFrame, model: SegmentModel, names: dict[int, str] = NOTEBOOK_SEGMENT_NAMES, default: str | None = None
 ) -> DataFrame:
     """Each customer's cluster under the model and its segment name; customers without a
-    recency get a null cluster and segment."""
+    recency get a null cluster and segment. ``monetary_exact`` is kept where it is given."""
     out = assign(rfm, model)
+    exact = [c for c in ("monetary_exact",) if c in rfm.columns]
     return out.select(
         "customer_id",
         "recency",
@@ -167,6 +168,7 @@ def label_segments(
         "monetary",
         "cluster",
         F.when(F.col("cluster").isNotNull(), segment_name(F.col("cluster"), names, default)).alias("segment"),
+        *exact,
     )
 
 

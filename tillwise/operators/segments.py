@@ -40,9 +40,12 @@ def segment_distribution(labelled: DataFrame) -> DataFrame:
     # The total comes from the per-segment counts (a few rows); the subquery shares the
     # counts' exchange, so the customers are aggregated once.
     total = counts.select(F.sum("customers")).scalar()
-    share = F.col("customers").cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)")
-    return counts.select(
-        "segment", "customers", F.bround(share, 1).cast("double").alias("percent")
+    # Tenths of a percent in whole numbers: rounding happens once, with ties to even.
+    shares = counts.withColumn("total", total.cast("bigint"))
+    shares = shares.select("*", F.expr("1000 * customers div total").alias("tenths"), F.expr("1000 * customers % total * 2").alias("rest"))
+    up = (F.col("rest") > F.col("total")) | ((F.col("rest") == F.col("total")) & (F.col("tenths") % 2 == 1))
+    return shares.select(
+        "segment", "customers", ((F.col("tenths") + up.cast("bigint")) / 10).alias("percent")
     ).orderBy(F.desc("customers"), F.asc("segment"))
 
 

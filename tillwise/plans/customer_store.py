@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.operators.rfm import ntz_literal, whole_days_between
+from tillwise.operators.rfm import add_days, ntz_literal, whole_days_between
 from tillwise.session import is_complete_table, list_dir, path_exists
 
 INVOICES_BUCKETED = T.StructType(
@@ -170,7 +170,7 @@ def customer_rfm(spark: SparkSession, store: str, offset_days: int = 1) -> DataF
     purchase over all customers plus ``offset_days``."""
     table = customer_table(spark, store)
     latest = table.agg(F.max("last_purchase").alias("latest")).first()["latest"]
-    snapshot = ntz_literal(None if latest is None else latest + dt.timedelta(days=offset_days))
+    snapshot = add_days(ntz_literal(latest), offset_days)
     return table.select(
         "customer_id",
         whole_days_between(F.col("last_purchase"), snapshot).alias("recency"),

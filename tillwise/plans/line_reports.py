@@ -13,17 +13,19 @@ from tillwise.functions.money import line_total as line_total_column
 from tillwise.functions.text import normalize_customer_id, null_if_missing
 from tillwise.operators import cleaning
 from tillwise.operators.sales import transaction_ids
-from tillwise.plans.inputs import CLEAN_LINES_CTE, build_typed_lines, PARSE_DATE_SQL, TYPED_LINES_CTE, clean_lines, raw_lines, typed_lines
-from tillwise.session import job_dir
+from tillwise.plans.inputs import CLEAN_LINES_CTE, PARSE_DATE_SQL, TYPED_LINES_CTE, clean_lines, raw_lines, typed_lines
 from tillwise.sources.typed_lines import read_typed_lines, write_typed_lines
 
 
 def ingest_invoice_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Read raw invoice lines with the fixed schema, type them and write the typed lines
-    table (replacing any earlier one); return the table as written."""
-    path = output_path or job_dir(spark, "typed_lines")
-    write_typed_lines(build_typed_lines(spark, tables_dir), path)
-    return read_typed_lines(spark, path)
+    table that every other job reads; return the table as written. ``output_path`` asks for
+    one more copy there, replacing any earlier one."""
+    typed = typed_lines(spark, tables_dir)
+    if output_path is None:
+        return typed
+    write_typed_lines(typed, output_path)
+    return read_typed_lines(spark, output_path)
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tillwise.operators.rfm import customer_rfm
 from tillwise.operators.segmentation import NOTEBOOK_SEGMENT_NAMES, label_segments
 from tillwise.operators.similarity import interactions, item_similarity
 from tillwise.operators.welch import welch_ttest
+from tillwise.plans.profiling_reports import PREVIEW_ORDER
 from tillwise.plans.inputs import clean_lines, typed_lines
 from tillwise.plans.model_jobs import fit_segment_model
 from tillwise.plans.segment_reports import cluster_quality_sweep
@@ -40,7 +41,7 @@ def notebook_exploration_run(spark: SparkSession, tables_dir: str, output_dir: s
         steps.append((step, path, written.count()))
         return written
 
-    keep("preview", profiling.preview(typed, ["invoice_date", "invoice_no", "stock_code"], 5))
+    keep("preview", profiling.preview(typed, PREVIEW_ORDER, 5))
     keep("overview", profiling.table_overview(typed))
     keep("describe", profiling.describe_columns(typed))
     keep("missing_values", profiling.missing_values(typed))

@@ -42,10 +42,7 @@ def _rfm(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame
 
 def labelled_customers(spark: SparkSession, tables_dir: str, exact: bool = False) -> DataFrame:
     rfm = _rfm(spark, tables_dir, exact)
-    out = label(rfm, saved_model(spark, tables_dir))
-    if exact:
-        out = out.join(rfm.select("customer_id", "monetary_exact"), "customer_id")
-    return out
+    return label(rfm, saved_model(spark, tables_dir))
 
 
 def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +54,7 @@ def segment_members(spark: SparkSession, tables_dir: str, segments: list[str] |
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rfm = _rfm(spark, tables_dir, exact=True)
-    labelled = label(rfm, saved_model(spark, tables_dir))
-    return seg.cluster_summary(labelled.join(rfm.select("customer_id", "monetary_exact"), "customer_id"))
+    return seg.cluster_summary(labelled_customers(spark, tables_dir, exact=True))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,12 +25,14 @@ def read_transactions(spark: SparkSession, path: str, encoding: str = "ISO-8859-
 
     Everything is read as text with doubled-quote escaping and no whitespace trimming,
     then cast by name; text that is not a number gives null instead of failing.
-    Headers may be the shop export's names or ours.
+    Headers may be the shop export's names or ours. Quoted line breaks belong to their
+    field, so Spark reads each file as a whole; export large tables as many files.
     """
     df = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")

@@ -19,12 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A table folder as a stream of appended files.
+    """A table as a stream of appended files.
 
-    Files named ``<name>.parquet`` (or ``<name>*.parquet`` parts landing later) in
-    ``tables_dir`` are picked up as they appear; the schema is fixed up front.
+    Everything named ``<name>*.parquet`` in ``tables_dir`` is picked up as it appears,
+    single files as well as folders of part files, however old its modification time.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
