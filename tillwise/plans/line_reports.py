@@ -14,7 +14,8 @@ from tillwise.functions.text import normalize_customer_id, null_if_missing
 from tillwise.operators import cleaning
 from tillwise.operators.sales import transaction_ids
 from tillwise.plans.inputs import CLEAN_LINES_CTE, PARSE_DATE_SQL, TYPED_LINES_CTE, clean_lines, raw_lines, typed_lines
-from tillwise.sources.typed_lines import read_typed_lines, write_typed_lines
+from tillwise.sources.csv_lines import read_transactions
+from tillwise.sources.typed_lines import read_typed_lines, type_invoice_lines, write_typed_lines
 
 
 def ingest_invoice_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -28,6 +29,11 @@ def ingest_invoice_lines(spark: SparkSession, tables_dir: str, output_path: str
     return read_typed_lines(spark, output_path)
 
 
+def ingest_csv_export(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Typed invoice lines from the shop's CSV export (a file or a folder of files)."""
+    return type_invoice_lines(read_transactions(spark, path, encoding))
+
+
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_lines(spark, tables_dir)
 
