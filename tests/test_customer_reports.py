@@ -36,6 +36,11 @@ def test_reports_match_sql(spark):
     assert_same(C.cohort_retention(spark, data_dir()), C.COHORT_RETENTION_SQL, data_dir())
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_segment_history_matches_sql(spark, scale):
+    assert_same(C.segment_history(spark, data_dir(scale)), C.SEGMENT_HISTORY_SQL, data_dir(scale))
+
+
 def test_segment_migration(spark):
     moved = C.segment_migration(spark, data_dir()).collect()
     newest = {r["customer_id"]: r["segment"] for r in segment_reports.label_segments(spark, data_dir()).collect()}

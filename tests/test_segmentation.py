@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import data_dir
 from tillwise.operators import silhouette as sil
-from tillwise.operators.kmeans import fit_kmeans
+from tillwise.operators.kmeans import fit_kmeans, fit_sweep
 from tillwise.operators.segmentation import (
     SegmentModel,
     fit_scaler,
@@ -15,6 +16,7 @@ from tillwise.operators.segmentation import (
     standardize,
 )
 from tillwise.operators.welch import welch_ttest
+from tillwise.plans import segment_reports
 
 FROZEN = SegmentModel(
     k=4,
@@ -133,6 +135,20 @@ def test_silhouette_matches_brute_force_across_blocks(spark, monkeypatch):
     assert sil.silhouette(points, sample_size=500).first()["silhouette"] == pytest.approx(exact["silhouette"], abs=1e-12)
 
 
+def test_sweep_matches_brute_force_and_inertia_falls(spark):
+    tables = data_dir()
+    rows = segment_reports.cluster_quality_sweep(spark, tables).orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(2, 10))
+    assert all(a["inertia"] >= b["inertia"] for a, b in zip(rows, rows[1:]))
+    z = segment_reports.standardize_rfm(spark, tables)
+    points = np.array([tuple(r)[1:] for r in z.collect()], float)
+    for fit, row in zip(fit_sweep(z.checkpoint(), list(range(2, 10))), rows):
+        centres = np.array([c[1:] for c in fit.centroids])
+        d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+        assert row["inertia"] == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
+        assert row["silhouette"] == pytest.approx(_brute_silhouette(points, d.argmin(axis=1)), abs=1e-9)
+
+
 def test_silhouette_needs_two_clusters(spark):
     arr = np.zeros((3, 3))
     assert sil.silhouette(_with_clusters(spark, arr, [0, 0, 0])).first()["silhouette"] is None

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_period
-from tillwise.operators.rfm import customer_rfm, whole_days_between
-from tillwise.operators.segmentation import NOTEBOOK_SEGMENT_NAMES, model_from_row, nearest_cluster, segment_name, z_columns
+from tillwise.operators.rfm import add_days, customer_rfm, whole_days_between
+from tillwise.operators.segmentation import NOTEBOOK_SEGMENT_NAMES, assign, model_from_row, nearest_cluster, segment_name, z_columns
 from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines
+from tillwise.plans.segment_reports import saved_model
 from tillwise.sources.tables import read_table
 
 
@@ -73,6 +74,39 @@ def segment_migration(spark: SparkSession, tables_dir: str, old_id: int | None =
     return moved.join(F.broadcast(counts), same).select("customer_id", "old_segment", "new_segment", "customers")
 
 
+def segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's RFM and segment at the end of each month since their first purchase.
+
+    Only dated lines count, and the newest saved model names the segments of all months.
+    The lines are reduced to one row per customer and active month first; running totals
+    then give the state that holds until the customer's next active month.
+    """
+    dated = clean_lines(spark, tables_dir).filter("invoice_date is not null")
+    dated = dated.withColumn("month", month_period(F.col("invoice_date")))
+    # One row per calendar month: the window and the broadcast stay small at any scale.
+    months = dated.groupBy("month").agg(F.max("invoice_date").alias("latest"))
+    months = months.withColumn("nth", F.row_number().over(Window.orderBy("month"))).checkpoint()
+    total = months.count()
+    active = dated.groupBy("customer_id", "month").agg(F.max("invoice_date").alias("last"), F.sum("total_price").alias("spent"))
+    invoices = dated.filter("invoice_no is not null").groupBy("customer_id", "invoice_no").agg(F.min("month").alias("month"))
+    new = invoices.groupBy("customer_id", "month").agg(F.count("*").alias("new"))
+    by_month = active.join(new, ["customer_id", "month"], "left").join(F.broadcast(months.drop("latest")), "month")
+    own = Window.partitionBy("customer_id").orderBy("nth")
+    until = F.coalesce(F.lead("nth").over(own), F.lit(total + 1)) - 1
+    state = by_month.select(
+        "customer_id",
+        "last",
+        F.coalesce(F.sum("new").over(own), F.lit(0)).alias("frequency"),
+        F.sum("spent").over(own).cast("double").alias("monetary"),
+        F.sequence("nth", until).alias("held"),
+    )
+    monthly = state.withColumn("nth", F.explode("held")).join(F.broadcast(months), "nth")
+    recency = whole_days_between(F.col("last"), add_days(F.col("latest"), 1))
+    labelled = assign(monthly.select("month", "customer_id", recency.alias("recency"), "frequency", "monetary"), saved_model(spark, tables_dir))
+    segment = segment_name(F.col("cluster"), NOTEBOOK_SEGMENT_NAMES).alias("segment")
+    return labelled.select("month", "customer_id", "recency", "frequency", "monetary", "cluster", segment)
+
+
 REPEAT_PURCHASE_INTERVAL_SQL = f"""WITH {CLEAN_LINES_CTE},
 inv AS (SELECT customer_id, invoice_no, max(invoice_date) AS t FROM clean_lines
         WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL GROUP BY ALL),
@@ -90,3 +124,24 @@ SELECT strftime(c, '%Y-%m') AS cohort, CAST(date_diff('month', c, m) AS INTEGER)
        customers, cohort_size, customers / cohort_size AS retention
 FROM counts JOIN sizes USING (c)
 """
+
+SEGMENT_HISTORY_SQL = f"""WITH {CLEAN_LINES_CTE},
+dated AS (SELECT *, date_trunc('month', invoice_date) AS m FROM clean_lines WHERE invoice_date IS NOT NULL),
+months AS (SELECT m, max(invoice_date) + INTERVAL 1 DAY AS snapshot FROM dated GROUP BY m),
+rfm AS (
+  SELECT months.m, customer_id, (epoch_us(any_value(snapshot)) - epoch_us(max(invoice_date))) // 86400000000 AS recency,
+         count(DISTINCT invoice_no) AS frequency, CAST(sum(total_price) AS DOUBLE) AS monetary
+  FROM months JOIN dated ON dated.m <= months.m GROUP BY months.m, customer_id
+),
+model AS (SELECT * FROM segment_models ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+scal AS (SELECT s.feature, s.mean, s.scale FROM (SELECT unnest(scaler) AS s FROM model)),
+cent AS (SELECT unnest(centroids, recursive := true) FROM model),
+z AS (SELECT rfm.*, (recency - r.mean) / r.scale AS zr, (frequency - f.mean) / f.scale AS zf, (monetary - v.mean) / v.scale AS zm
+      FROM rfm, scal r, scal f, scal v WHERE r.feature = 'recency' AND f.feature = 'frequency' AND v.feature = 'monetary'),
+near AS (SELECT *, row_number() OVER (PARTITION BY m, customer_id
+                                      ORDER BY (zr - z_recency) ** 2 + (zf - z_frequency) ** 2 + (zm - z_monetary) ** 2, cluster) AS nth
+         FROM z, cent)
+SELECT strftime(m, '%Y-%m') AS month, customer_id, recency, frequency, monetary, cluster,
+       CASE cluster WHEN 0 THEN 'Occasional' WHEN 1 THEN 'High-Value' WHEN 2 THEN 'Regular' WHEN 3 THEN 'At-Risk' END AS segment
+FROM near WHERE nth = 1
+"""

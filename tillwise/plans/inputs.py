@@ -7,11 +7,13 @@ raw ``invoice_lines`` table; tests compare the Spark results with them.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import clean_transactions
-from tillwise.session import is_complete_table, job_dir
+from tillwise.session import is_complete_table, job_dir, list_dir
 from tillwise.sources.tables import read_table, table_path
 from tillwise.sources.typed_lines import read_typed_lines, type_invoice_lines, write_typed_lines
 
@@ -62,6 +64,20 @@ def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed_lines(spark, path)
 
 
+def table_by_input(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table computed from the invoice lines, written once per version of them.
+
+    Each attempt writes a folder of its own and later jobs read a finished one, so a job
+    that dies half way leaves nothing that has to be cleared.
+    """
+    folder = job_dir(spark, name, input_fingerprint(spark, table_path(tables_dir, "invoice_lines")))
+    finished = [a for a in list_dir(spark, folder) if is_complete_table(spark, f"{folder}/{a}")]
+    path = f"{folder}/{finished[0] if finished else uuid.uuid4().hex}"
+    if not finished:
+        build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_transactions(typed_lines(spark, tables_dir))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import segments as seg
-from tillwise.operators.kmeans import fit_kmeans
+from tillwise.operators.kmeans import fit_kmeans, fit_sweep
 from tillwise.operators.profiles import latest_gender
 from tillwise.operators.rfm import customer_rfm
 from tillwise.operators.segmentation import (
@@ -21,7 +21,7 @@ from tillwise.operators.segmentation import (
     standardize,
     z_columns,
 )
-from tillwise.operators.silhouette import silhouette
+from tillwise.operators.silhouette import silhouette, silhouettes
 from tillwise.operators.welch import welch_ttest
 from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines
 from tillwise.sources.tables import read_table
@@ -134,18 +134,15 @@ def cluster_quality_sweep(
 
     The silhouette is exact (every pair of customers) unless ``sample_size`` asks for
     the sampled estimate, which keeps the sweep linear for very large customer bases.
+    All fits share one pass over the distances.
     """
+    ks = sorted(ks)
     z = standardize_rfm(spark, tables_dir).checkpoint()
-    rows = []
-    for k in ks:
-        fit = fit_kmeans(z, k=k, seed=seed, renumber=False)
-        pts = z.select(
-            F.col("customer_id").alias("point_id"),
-            nearest_cluster([F.col(c) for c in Z_COLUMNS], fit.centroids).alias("cluster"),
-            *Z_COLUMNS,
-        )
-        s = silhouette(pts, sample_size=sample_size).first()
-        rows.append((int(k), float(fit.inertia), s["silhouette"], int(s["customers"])))
+    fits = fit_sweep(z, ks, seed)
+    clusters = [nearest_cluster([F.col(c) for c in Z_COLUMNS], fit.centroids) for fit in fits]
+    points = z.select(F.col("customer_id").alias("point_id"), F.array(*clusters).alias("clusters"), *Z_COLUMNS)
+    scores = {r["clustering"]: r for r in silhouettes(points, len(ks), sample_size).collect()}
+    rows = [(k, fit.inertia, scores[i]["silhouette"], scores[i]["customers"]) for i, (k, fit) in enumerate(zip(ks, fits))]
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, customers bigint")
 
 
