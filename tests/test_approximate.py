@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from tillwise.operators import approximate
 from tillwise.plans import recommend_reports as R
 from tillwise.plans import sales_reports as S
 from tillwise.plans.inputs import clean_lines
@@ -57,3 +58,15 @@ def test_approximate_recommendations_recall(spark):
     for r in approx.collect():
         if (r["item"], r["other"]) in sims:
             assert r["similarity"] == pytest.approx(sims[(r["item"], r["other"])], rel=1e-9)
+
+
+def test_candidates_do_not_depend_on_blocks(spark, monkeypatch):
+    inter = R.interactions(spark, data_dir()).checkpoint()
+    signatures = approximate.item_signatures(inter).checkpoint()
+    whole = {tuple(r) for r in approximate.candidate_pairs(signatures).collect()}
+    monkeypatch.setattr(approximate, "BLOCK_PLACES", 7)
+    assert {tuple(r) for r in approximate.candidate_pairs(signatures.repartition(5)).collect()} == whole
+    # Every item has neighbours enough for a full list.
+    items = inter.select("item").distinct().count()
+    found = {item: sum(a == item for a, _ in whole) for item, _ in whole}
+    assert len(found) == items and min(found.values()) >= min(approximate.NEIGHBOURS, items - 1)
