@@ -201,6 +201,21 @@ def plain_links(rows, threshold=0.8):
     return sorted((ids[k], first[root[k]], links[k], root.count(root[k])) for k in range(len(rows)) if ids[k] is not None)
 
 
+def test_near_duplicates_with_a_repeated_id(spark):
+    texts = variants(4, 6, 1)
+    rows = [(1, words(80, 5)), (1, texts[0]), (1, words(80, 6))] + [(2 + i, t) for i, t in enumerate(texts[1:])]
+    result = near_duplicates.link_documents(documents(spark, rows)).collect()
+    assert sorted(tuple(r) for r in result) == plain_links(rows)
+
+
+def test_links_at_the_threshold_of_very_long_texts():
+    common = np.arange(80_000, dtype=np.uint64)
+    grams = [np.append(common, np.arange(a, b, dtype=np.uint64)) for a, b in ((90_000, 100_000), (100_000, 110_000), (110_000, 120_001))]
+    nodes, copies = np.arange(3), np.ones(3, np.int64)
+    links, _ = near_duplicates.verify_blocks(nodes, copies, nodes, nodes, grams, 0.8)
+    assert links.tolist() == [1, 1, 0]
+
+
 @pytest.mark.parametrize("block", [1024, 8])
 def test_near_duplicates(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)

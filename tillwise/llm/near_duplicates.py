@@ -56,6 +56,11 @@ def gram_set(text: str, n: int = NGRAM) -> np.ndarray:
     return np.unique(grams)
 
 
+def node_of(grams: np.ndarray) -> int | None:
+    """The name of an n-gram set; the empty set has none."""
+    return xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
+
+
 def band_hashes(grams: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
     """One 64-bit hash per band over the minima of ``rows`` hash functions."""
     rng = np.random.default_rng(11)
@@ -81,7 +86,7 @@ def sign(docs: DataFrame, bands: int, n: int = NGRAM) -> DataFrame:
             nodes, hashes = [], []
             for text in batch:
                 grams = gram_set(text, n)
-                nodes.append(xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None)
+                nodes.append(node_of(grams))
                 hashes.append(band_hashes(grams, bands) if len(grams) else None)
             yield pd.DataFrame({"node": pd.Series(nodes, dtype="Int64"), "bands": pd.Series(hashes, dtype=object)})
 
@@ -142,9 +147,9 @@ def verify_blocks(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right
     """
     a, b = [grams[i] for i in left], [grams[i] for i in right]
     shared = shared_grams(a, b)
-    sizes = np.array([len(g) for g in grams], np.float32)
+    sizes = np.array([len(g) for g in grams], np.float64)
     union = sizes[left][:, None] + sizes[right][None, :] - shared
-    linked = (shared >= threshold * union - 1e-3) & (nodes[left][:, None] != nodes[right][None, :])
+    linked = (shared >= threshold * union - 1e-6) & (nodes[left][:, None] != nodes[right][None, :])
     links = np.zeros(len(nodes), np.int64)
     links[left] += linked @ copies[right]
     if left is not right:
@@ -171,7 +176,8 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     at least ``threshold``, copies included. Rows connected by links form a class, named by
     its smallest ``doc_id``. A text of fewer than ``n`` words is one gram, so it links only
     to texts of the same words; null, empty and blank texts link to nothing and are classes
-    of their own.
+    of their own. Rows with a null ``doc_id`` are only compared with other texts if a row with
+    an id holds the same words.
     """
     signed = sign(docs, bands_for(recall, threshold), n).checkpoint()
     worded = signed.filter("node is not null")
@@ -188,11 +194,14 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     members = groups.join(copies.select("node", "copies", "first"), "node").select("node", "root", "copies", F.col("first").alias("doc_id"))
     texts = members.join(docs.select("doc_id", text_of().alias("text")), "doc_id")
 
-    @F.pandas_udf("binary")
-    def grams_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([gram_set(t, n).tobytes() for t in texts])
+    @F.pandas_udf("node bigint, grams binary")
+    def grams_of(texts: pd.Series) -> pd.DataFrame:
+        sets = [gram_set(t, n) for t in texts]
+        return pd.DataFrame({"node": pd.Series(map(node_of, sets), dtype="Int64"), "grams": [g.tobytes() for g in sets]})
 
-    sets = texts.select("node", "root", "copies", grams_of.asNondeterministic()("text").alias("grams"))
+    sets = texts.select("node", "root", "copies", grams_of.asNondeterministic()("text").alias("s"))
+    # Rows that share an id may hold other texts; only the node's own text counts.
+    sets = sets.filter("node = s.node").select("node", "root", "copies", "s.grams")
     sets = sets.dropDuplicates(["node"]).checkpoint()
     sizes = sets.groupBy("root").agg(F.count("*").alias("nodes"), F.sum(F.octet_length("grams") / 8).alias("total"))
     blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("total") / BLOCK_GRAMS)).cast("int")
