@@ -52,21 +52,26 @@ def test_approximate_recommendations_recall(spark):
     # Similarities here crowd near 1, so the exact top five is decided by tiny margins;
     # what matters is how similar the picked products really are.
     quality = sum(r["similarity"] for r in approx.collect()) / sum(r["similarity"] for r in exact.collect())
-    assert recall >= 0.25, recall
-    assert quality >= 0.95, quality
+    assert recall >= 0.45, recall
+    assert quality >= 0.99, quality
     sims = {(r["item"], r["other"]): r["similarity"] for r in exact.collect()}
     for r in approx.collect():
         if (r["item"], r["other"]) in sims:
             assert r["similarity"] == pytest.approx(sims[(r["item"], r["other"])], rel=1e-9)
 
 
-def test_candidates_do_not_depend_on_blocks(spark, monkeypatch):
+def test_main_buyers_hold_most_of_each_item(spark):
     inter = R.interactions(spark, data_dir()).checkpoint()
-    signatures = approximate.item_signatures(inter).checkpoint()
-    whole = {tuple(r) for r in approximate.candidate_pairs(signatures).collect()}
-    monkeypatch.setattr(approximate, "BLOCK_PLACES", 7)
-    assert {tuple(r) for r in approximate.candidate_pairs(signatures.repartition(5)).collect()} == whole
-    # Every item has neighbours enough for a full list.
-    items = inter.select("item").distinct().count()
-    found = {item: sum(a == item for a, _ in whole) for item, _ in whole}
-    assert len(found) == items and min(found.values()) >= min(approximate.NEIGHBOURS, items - 1)
+    mass = F.sum(F.col("value") * F.col("value"))
+    whole = {r[0]: r[1] for r in inter.groupBy("item").agg(mass).collect()}
+    main = approximate.main_buyers(inter).checkpoint()
+    kept = {r[0]: r[1] for r in main.groupBy("item").agg(mass).collect()}
+    assert kept.keys() == whole.keys() and all(kept[i] >= (1 - approximate.LEFT_OUT) * whole[i] * (1 - 1e-9) for i in whole)
+    assert main.count() < inter.count() / 2
+
+
+def test_every_item_gets_a_full_list(spark):
+    rows = [(f"c{i}", f"item{i}", 1.0) for i in range(7)] + [("c0", "item1", 1.0)]
+    found = approximate.approx_recommend(spark.createDataFrame(rows, "customer_id string, item string, value double"))
+    assert {(r["item"], r["count"]) for r in found.groupBy("item").count().collect()} == {(f"item{i}", 5) for i in range(7)}
+
