@@ -80,4 +80,5 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, repetition, compression and the verdict for every document."""
-    return quality_rules.apply_quality_rules(read_corpus(spark, tables_dir))
+    docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
+    return quality_rules.apply_quality_rules(docs, quality_rules.limits_from_labels(docs, labels))
