@@ -5,12 +5,13 @@ finds others by context. It tags words as the begin, inside or outside of a secr
 the word's shape, the words and signs around it, and the kind of file, and a Viterbi
 search takes the best sequence of tags for the whole text.
 
-A word can only be tagged as secret if it has at least ``MIN_CHARS`` characters and a
-digit. All others are outside by definition, and a word that is certainly outside cuts the
-chain, so the search runs over the short stretches in between and its result is still the
-best for the whole text.
+Words of plain shape far from any telling word are outside by definition. The field judges
+the words that follow a telling name like "password" or "bearer", whatever their shape, and
+longer words with digits, mixed case or signs inside. A word that is certainly outside cuts
+the chain, so the search runs over the short stretches in between and its result is still
+the best for the whole text.
 
-The field is trained in under a second on generated lines with invented secrets.
+The field is trained in a few seconds on generated lines with invented secrets.
 """
 
 from __future__ import annotations
@@ -35,10 +36,17 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
+# Words that are judged: those after a telling name on its line, and longer ones of odd shape.
 MIN_CHARS = 8
-DIGIT = re.compile(r"[0-9]")
-WORD_CHARS = frozenset(string.ascii_letters + string.digits + "+/_=-")
-REST = re.compile(r"[A-Za-z0-9+/_=\-]*")
+WORDS_AFTER = 8
+TELLING = re.compile(
+    r"(?<![a-z])(?:pass(?:word|phrase|wd|code)?|pwd|secret|token|(?:api_?)?key|auth|bearer|credentials?|login)(?![a-z])", re.IGNORECASE | re.ASCII
+)
+ODD = re.compile(r"[0-9]|[a-z][A-Z]|[!@#$%^&*~?][A-Za-z]")
+WORD = re.compile(r"\S+")
+# What stands around a value within its word: a name with its sign, quotes, brackets, stops.
+NAMED = re.compile(r"""["']?[A-Za-z_.-]+["']?(?::=|[:=])(?!=*\Z)""")
+OPENING, CLOSING = "\"'`([{<", "\"'`)]}>,;.:"
 BEFORE = re.compile(r"([A-Za-z]+)?[^A-Za-z]*\Z")
 OUT, BEGIN, IN = 0, 1, 2
 BARRED = -1e9
@@ -57,21 +65,53 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def value_in(text: str, start: int, end: int) -> Span:
+    """The word without a name assigned to it, quotes, brackets and stops."""
+    if named := NAMED.match(text, start, end):
+        start = named.end()
+    word = text[start:end].lstrip(OPENING)
+    start = end - len(word)
+    return start, start + len(word.rstrip(CLOSING))
+
+
 def candidate_runs(text: str) -> list[list[Span]]:
     """Words that may be secret, grouped where only one white space lies between them."""
-    runs: list[list[Span]] = []
+    words: dict[int, int] = {}
+
+    def word_start(at: int, least: int) -> int:
+        while at > least and not text[at - 1].isspace():
+            at -= 1
+        return at
+
+    done = 0
+    for m in TELLING.finditer(text):
+        if m.start() < done:
+            continue
+        stop = text.find("\n", m.end())
+        start = word_start(m.start(), done)
+        for i, w in enumerate(WORD.finditer(text, start, stop if stop >= 0 else len(text))):
+            if i or NAMED.match(text, w.start(), w.end()):
+                words[w.start()] = w.end()
+            if not i:
+                done = w.end()
+            if i == WORDS_AFTER:
+                break
     at = 0
-    while m := DIGIT.search(text, at):
-        start = m.start()
-        while start > at and text[start - 1] in WORD_CHARS:
-            start -= 1
-        at = REST.match(text, m.start()).end()
-        if at - start < MIN_CHARS:
+    while m := ODD.search(text, at):
+        start, at = word_start(m.start(), at), WORD.match(text, m.start()).end()
+        if at - start >= MIN_CHARS:
+            words[start] = at
+    runs: list[list[Span]] = []
+    last = -2
+    for start, end in sorted(words.items()):
+        span = value_in(text, start, end)
+        if span[0] >= span[1]:
             continue
-        if runs and start - runs[-1][-1][1] == 1 and text[start - 1].isspace():
-            runs[-1].append((start, at))
+        if start - last == 1:
+            runs[-1].append(span)
         else:
-            runs.append([(start, at)])
+            runs.append([span])
+        last = end
     return runs
 
 
@@ -90,7 +130,13 @@ def features(text: str, span: Span, kind: str) -> list[str]:
     digits = sum(c.isdigit() for c in word)
     upper, lower = any(c.isupper() for c in word), any(c.islower() for c in word)
     counts = [word.count(c) / len(word) for c in set(word)]
-    before = text[max(0, start - 48) : start]
+    before = text[max(0, start - 160) : start]
+    line = before[before.rfind("\n") + 1 :]
+    told = next(reversed(list(TELLING.finditer(line))), None)
+    since = line[told.end() :] if told else ""
+    sign = "sign" if re.match(r"""["']?\s*[:=]""", since) else "none"
+    quotes = max(since.count('"'), since.count("'"))
+    quoted = "open" if quotes % 2 else "closed" if quotes > 1 else ""
     near = BEFORE.search(before)
     signs = before[near.end(1) if near.group(1) else near.start() :].strip()
     mixed = "digits" if digits == len(word) else "hex" if not set(word.lower()) - set("0123456789abcdef-") else "mixed"
@@ -103,6 +149,10 @@ def features(text: str, span: Span, kind: str) -> list[str]:
         f"word before {(near.group(1) or '').lower()[-12:]}",
         f"signs before {signs[-2:]}",
         f"sign after {text[end : end + 1].strip()}",
+        f"signs {min(3, sum(c in '!@#$%^&*~?' for c in word))} {mixed}",
+        f"told {bool(told)} {sign} {quoted} {min(3, len(since.split()))}",
+        f"told {bool(told)} {quoted or sign} {digits > 0} {upper and lower}",
+        f"plain {word[1:].islower() and word.isalpha()} {bool(told)} {sign} {quoted}",
         f"file {kind}",
     ]
 
@@ -170,8 +220,13 @@ def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]
     def value() -> str:
         kind = rng.random()
         if kind < 0.3:
-            return "".join(rng.choices("0123456789abcdef", k=rng.choice((32, 40, 64)))) + "0"
-        return "".join(rng.choices(letters + "+/_-" * (kind < 0.5), k=rng.randint(12, 44))) + str(rng.randint(0, 9))
+            return "".join(rng.choices("0123456789abcdef", k=rng.choice((32, 40, 64))))
+        if kind < 0.5:
+            return "".join(rng.choices(string.ascii_letters, k=rng.randint(10, 24)))
+        if kind < 0.65:
+            word = "".join(rng.choices(letters, k=rng.randint(3, 7))) + rng.choice("!@#$%^&*~?") + "".join(rng.choices(letters, k=rng.randint(3, 7)))
+            return word + rng.choice(("", "!", "?", "#"))
+        return "".join(rng.choices(letters + "+/_-" * (kind < 0.8), k=rng.randint(12, 44)))
 
     def words(k: int) -> str:
         return " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(k))
@@ -185,7 +240,17 @@ def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]
     for _ in range(n):
         text, spans = words(rng.randint(0, 4)) + " ", []
         kind = rng.random()
-        if kind < 0.4:
+        if kind < 0.1:
+            # A phrase of plain words is only told by a sign and quotes, or by the end of its line.
+            phrase, quote = words(rng.randint(3, 6)), rng.choice(('"', "'", ""))
+            text += rng.choice(("passphrase", "password", "secret", "pass")) + rng.choice((" = ", ": ", "=")) + quote
+            spans.append((len(text), len(text) + len(phrase)))
+            out.append((text + phrase + quote + (" " + words(rng.randint(0, 4)) if quote else ""), spans))
+            continue
+        if kind < 0.25:
+            out.append((text + rng.choice(named) + " " + words(rng.randint(2, 9)) + rng.choice((".", "", ",")), []))
+            continue
+        if kind < 0.6:
             text += rng.choice(named) + rng.choice(joins)
             for _ in range(rng.choice((1, 1, 1, 2))):
                 part = value()
@@ -197,6 +262,8 @@ def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]
                 number(16), number(10), f"555-{number(4)}-{number(3)}", f"20{number(2)}-0{number(1)}-1{number(1)}",
                 f"{words(1)}{number(4)}{words(1)}", f"id-{number(8)}", f"{words(1)}/{number(5)}/{words(1)}",
                 f"{words(1)}_{number(3)}_{words(1)}", f"0x{number(8)}", f"{words(1).upper()}-{number(6)}",
+                f"{number(2)}.{number(2)}.{number(2)}.{number(3)}", f"{words(1)}@{words(1)}.com", f"https://{words(1)}.org/{words(1)}?{words(1)}={number(2)}",
+                words(2).title().replace(" ", ""), words(1) + words(2).title().replace(" ", ""), f"{words(1)}&{words(1)}", f"{words(1)}?{words(1).title()}",
             )
             text += rng.choice((words(1), "order", "id", "see", "version", "number", "call")) + rng.choice(joins)
             text += rng.choice(harmless)
@@ -211,10 +278,10 @@ def train_field() -> SecretField:
     for text, spans in training_lines():
         kind = rng.choice(("settings", "prose"))
         for run in candidate_runs(text):
-            truth = [next((BEGIN if i == 0 else IN for i, s in enumerate(spans) if s[0] <= c[0] < s[1]), OUT) for c in run]
-            if truth[0] == IN:
-                truth[0] = BEGIN
-            truth = [BEGIN if t == IN and truth[i - 1] == OUT else t for i, t in enumerate(truth)]
+            truth: list[int] = []
+            for c in run:
+                secret = any(a <= c[0] < b for a, b in spans)
+                truth.append(OUT if not secret else IN if truth and truth[-1] != OUT else BEGIN)
             runs.append([features(text, c, kind) for c in run])
             tags.append(truth)
     return SecretField().fit(runs, tags)
