@@ -11,7 +11,7 @@ longer words with digits, mixed case or signs inside. A word that is certainly o
 the chain, so the search runs over the short stretches in between and its result is still
 the best for the whole text.
 
-The field is trained in a few seconds on generated lines with invented secrets.
+The field is trained in a few seconds on generated texts with invented secrets.
 """
 
 from __future__ import annotations
@@ -212,8 +212,11 @@ class SecretField:
         return self
 
 
-def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]:
-    """Generated lines with invented secrets, and lines with harmless numbers."""
+def training_texts(n: int = 260, seed: int = 9) -> list[tuple[str, list[Span]]]:
+    """Generated settings, prose and key material with invented secrets and harmless numbers.
+
+    Settings hold more secrets than prose, and key material consists of little else.
+    """
     rng = random.Random(seed)
     letters = string.ascii_letters + string.digits
 
@@ -235,28 +238,27 @@ def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]
         return "".join(rng.choices(string.digits, k=k))
 
     named = ("password", "secret", "token", "key", "auth", "bearer", "credential", "credentials", "passphrase", "pass")
-    joins = (' = "', "=", ": ", ": '", " is ", " ", ' "', " := ")
-    out = []
-    for _ in range(n):
-        text, spans = words(rng.randint(0, 4)) + " ", []
-        kind = rng.random()
-        if kind < 0.1:
+    assigned, told = (' = "', "=", ": ", ": '", " := "), (" is ", " ", ' "', ' = "', ": ")
+
+    def line(kind: str) -> tuple[str, list[Span]]:
+        settings = kind == "settings"
+        joins = assigned if settings else told
+        text, spans = "" if settings else words(rng.randint(0, 6)).capitalize() + " ", []
+        drawn = rng.random()
+        if drawn < (0.12 if settings else 0.06):
             # A phrase of plain words is only told by a sign and quotes, or by the end of its line.
-            phrase, quote = words(rng.randint(3, 6)), rng.choice(('"', "'", ""))
+            phrase, quote = words(rng.randint(3, 6)), rng.choice(('"', "'", "") if settings else ('"', "'"))
             text += rng.choice(("passphrase", "password", "secret", "pass")) + rng.choice((" = ", ": ", "=")) + quote
-            spans.append((len(text), len(text) + len(phrase)))
-            out.append((text + phrase + quote + (" " + words(rng.randint(0, 4)) if quote else ""), spans))
-            continue
-        if kind < 0.25:
-            out.append((text + rng.choice(named) + " " + words(rng.randint(2, 9)) + rng.choice((".", "", ",")), []))
-            continue
-        if kind < 0.6:
-            text += rng.choice(named) + rng.choice(joins)
+            return text + phrase + quote + " " * bool(quote) + words(rng.randint(0, 4) if quote else 0), [(len(text), len(text) + len(phrase))]
+        if drawn < 0.2:
+            return text + rng.choice(named) + " " + words(rng.randint(2, 9)) + rng.choice((".", "", ",")), []
+        if drawn < (0.6 if settings else 0.45):
+            text += rng.choice(named) + (join := rng.choice(joins))
             for _ in range(rng.choice((1, 1, 1, 2))):
                 part = value()
                 spans.append((len(text), len(text) + len(part)))
                 text += part + " "
-            text = text[:-1] + rng.choice(('"', "", "'", ";", " "))
+            text = text[:-1] + (join[-1] if join[-1] in "\"'" else rng.choice(("", "", ";", ".")))
         else:
             harmless = (
                 number(16), number(10), f"555-{number(4)}-{number(3)}", f"20{number(2)}-0{number(1)}-1{number(1)}",
@@ -267,16 +269,31 @@ def training_lines(n: int = 1500, seed: int = 9) -> list[tuple[str, list[Span]]]
             )
             text += rng.choice((words(1), "order", "id", "see", "version", "number", "call")) + rng.choice(joins)
             text += rng.choice(harmless)
-        text += " " + words(rng.randint(0, 4))
+        if not settings:
+            text += " " + words(rng.randint(0, 4)) + rng.choice((".", ",", "")) + " " + words(rng.randint(0, 5)).capitalize()
+        return text, spans
+
+    def key_block() -> list[tuple[str, list[Span]]]:
+        sizes = [64] * rng.randint(2, 6) + [rng.randint(12, 63)]
+        body = ["".join(rng.choices(letters + "+/", k=k)) for k in sizes]
+        return [("-----BEGIN PRIVATE KEY-----", []), *((b, [(0, len(b))]) for b in body), ("-----END PRIVATE KEY-----", [])]
+
+    out = []
+    for _ in range(n):
+        kind = rng.choices(("settings", "prose", "keys"), (4, 5, 1))[0]
+        lines = [line("prose" if kind == "keys" else kind) for _ in range(rng.randint(1, 2) if kind == "keys" else rng.randint(3, 9))]
+        text, spans = "", []
+        for part, places in lines + (key_block() if kind == "keys" else []):
+            spans += [(len(text) + a, len(text) + b) for a, b in places]
+            text += part + "\n"
         out.append((text, spans))
     return out
 
 
 def train_field() -> SecretField:
     runs, tags = [], []
-    rng = random.Random(2)
-    for text, spans in training_lines():
-        kind = rng.choice(("settings", "prose"))
+    for text, spans in training_texts():
+        kind = file_kind(text)
         for run in candidate_runs(text):
             truth: list[int] = []
             for c in run:
