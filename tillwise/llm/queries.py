@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import exact_dedup, line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
+from tillwise.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
 from tillwise.llm import secret_scan, token_counts, url_rules
 from tillwise.llm.common import read_corpus
 
@@ -82,3 +82,8 @@ def check_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, repetition, compression and the verdict for every document."""
     docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
     return quality_rules.apply_quality_rules(docs, quality_rules.limits_from_labels(docs, labels))
+
+
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents that name theirs."""
+    return language_id.identify_languages(read_corpus(spark, tables_dir))
