@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import profiling, sales
+from tillwise.operators import profiling, returns, sales
 from tillwise.operators.rfm import customer_rfm, snapshot_date as snapshot_frame
-from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines
+from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines, typed_lines
 
 
 def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.country_revenue(clean_lines(spark, tables_dir))
 
 
+def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue that remains once returned goods are taken off the sales they undo."""
+    returned = returns.returned_lines(typed_lines(spark, tables_dir))
+    return returns.net_sales(clean_lines(spark, tables_dir), returned)
+
+
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.date_range(clean_lines(spark, tables_dir))
 
@@ -136,3 +142,24 @@ def approx_line_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillwise.operators.approximate import approx_quantiles
 
     return approx_quantiles(clean_lines(spark, tables_dir), ["quantity", "unit_price", "total_price"])
+NET_SALES_SQL = f"""WITH {CLEAN_LINES_CTE},
+sold AS (SELECT customer_id, stock_code, invoice_no, invoice_date, unit_price, CAST(sum(quantity) AS BIGINT) AS sold
+         FROM clean_lines GROUP BY ALL),
+moves AS (SELECT customer_id, stock_code, invoice_date, sum(sold) AS sold, sum(back) AS back
+          FROM (SELECT customer_id, stock_code, invoice_date, sold, 0 AS back FROM sold
+                UNION ALL
+                SELECT customer_id, stock_code, invoice_date, 0, -quantity FROM typed_lines
+                WHERE customer_id IS NOT NULL AND starts_with(invoice_no, 'C') AND quantity < 0)
+          WHERE invoice_date IS NOT NULL AND stock_code IS NOT NULL GROUP BY ALL),
+kept AS (SELECT *, sum(sold - back) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_date) AS kept FROM moves),
+taken AS (SELECT customer_id, stock_code, sum(back) + least(0, min(kept)) AS taken FROM kept GROUP BY ALL),
+placed AS (SELECT *, sum(sold) OVER (PARTITION BY customer_id, stock_code, invoice_date IS NULL
+                                     ORDER BY invoice_date, invoice_no NULLS FIRST, unit_price
+                                     ROWS UNBOUNDED PRECEDING) - sold AS before FROM sold),
+matched AS (SELECT p.*, CASE WHEN invoice_date IS NULL OR taken IS NULL THEN 0
+                             ELSE CAST(greatest(0, least(sold, taken - before)) AS BIGINT) END AS returned
+            FROM placed p LEFT JOIN taken USING (customer_id, stock_code))
+SELECT customer_id, stock_code, invoice_no, invoice_date, unit_price, sold, returned,
+       CAST(CAST(sold - returned AS DECIMAL(20, 0)) * unit_price AS DECIMAL(38, 4)) AS net_revenue
+FROM matched
+"""
