@@ -9,7 +9,10 @@ import os
 
 import duckdb
 
-TABLES = ("invoice_lines", "customer_profiles", "score_requests", "recommend_requests", "segment_models")
+TABLES = (
+    "invoice_lines", "invoice_exports", "customer_profiles", "score_requests", "recommend_requests",
+    "product_searches", "wishlist_items", "club_orders", "segment_models",
+)
 
 
 def data_dir(scale: str = "sf0.001") -> str:

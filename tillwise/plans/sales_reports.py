@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import profiling, returns, sales
+from tillwise.operators import demand, profiling, returns, sales
 from tillwise.operators.rfm import customer_rfm, snapshot_date as snapshot_frame
 from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines, typed_lines
+from tillwise.sources.tables import read_table
 
 
 def country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +44,16 @@ def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.net_sales(clean_lines(spark, tables_dir), returned)
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's reported revenue changed as late invoices were exported."""
+    return sales.revenue_restatements(clean_lines(spark, tables_dir), read_table(spark, tables_dir, "invoice_exports"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next week's units for every product, from its weekly sales."""
+    return demand.demand_forecast(clean_lines(spark, tables_dir))
+
+
 def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.date_range(clean_lines(spark, tables_dir))
 
@@ -163,3 +174,30 @@ SELECT customer_id, stock_code, invoice_no, invoice_date, unit_price, sold, retu
        CAST(CAST(sold - returned AS DECIMAL(20, 0)) * unit_price AS DECIMAL(38, 4)) AS net_revenue
 FROM matched
 """
+REVENUE_RESTATEMENTS_SQL = f"""WITH {CLEAN_LINES_CTE},
+known AS (SELECT invoice_no, strftime(min(exported_at), '%Y-%m') AS export_month FROM invoice_exports GROUP BY invoice_no),
+months AS (SELECT strftime(invoice_date, '%Y-%m') AS month, export_month, sum(total_price) AS revenue
+           FROM clean_lines LEFT JOIN known USING (invoice_no) WHERE invoice_date IS NOT NULL GROUP BY ALL)
+SELECT m.month, m.export_month, CAST(m.revenue AS DOUBLE) AS revenue,
+       (SELECT CAST(sum(o.revenue) AS DOUBLE) FROM months o
+        WHERE o.month = m.month AND o.export_month <= m.export_month) AS known_revenue
+FROM months m
+"""
+DEMAND_FORECAST_SQL = f"""WITH RECURSIVE {CLEAN_LINES_CTE},
+weekly AS (SELECT stock_code, CAST(date_trunc('week', invoice_date) AS DATE) AS monday, CAST(sum(quantity) AS DOUBLE) AS units
+           FROM clean_lines WHERE invoice_date IS NOT NULL AND stock_code IS NOT NULL GROUP BY ALL),
+latest AS (SELECT max(monday) AS week FROM weekly),
+spans AS (SELECT stock_code, min(monday) AS first, week FROM weekly, latest GROUP BY ALL HAVING min(monday) < week),
+history AS (SELECT s.stock_code, i, coalesce(units, 0) AS units
+            FROM (SELECT *, unnest(range((week - first) // 7)) AS i FROM spans) s
+            LEFT JOIN weekly w ON w.stock_code = s.stock_code AND w.monday = s.first + 7 * CAST(i AS INTEGER)),
+smooth AS (
+  SELECT stock_code, i, a / 10 AS alpha, units AS level, CAST(0 AS DOUBLE) AS error FROM history, range(1, 10) t(a) WHERE i = 0
+  UNION ALL
+  SELECT h.stock_code, h.i, alpha, alpha * units + (1 - alpha) * level, error + (units - level) * (units - level)
+  FROM smooth s JOIN history h ON h.stock_code = s.stock_code AND h.i = s.i + 1),
+fits AS (SELECT *, min(error) OVER (PARTITION BY stock_code) AS least
+         FROM (SELECT * FROM smooth QUALIFY i = max(i) OVER (PARTITION BY stock_code)))
+SELECT stock_code, week, i + 1 AS weeks, alpha, level AS forecast FROM fits JOIN spans USING (stock_code)
+WHERE error <= least + 1e-9 * (1 + least) QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY alpha) = 1
+"""

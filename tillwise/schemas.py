@@ -64,6 +64,37 @@ RECOMMEND_REQUESTS = T.StructType(
     ]
 )
 
+PRODUCT_SEARCHES = T.StructType(
+    [
+        T.StructField("search_id", T.LongType()),
+        T.StructField("searched_at", T.TimestampNTZType()),
+        T.StructField("typed", T.StringType()),
+    ]
+)
+
+INVOICE_EXPORTS = T.StructType(
+    [
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("exported_at", T.TimestampNTZType()),
+    ]
+)
+
+WISHLIST_ITEMS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("added_at", T.TimestampNTZType()),
+    ]
+)
+
+CLUB_ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("ordered_at", T.TimestampNTZType()),
+    ]
+)
+
 SCALER_ENTRY = T.StructType(
     [
         T.StructField("feature", T.StringType()),
@@ -97,5 +128,9 @@ TABLE_SCHEMAS = {
     "customer_profiles": CUSTOMER_PROFILES,
     "score_requests": SCORE_REQUESTS,
     "recommend_requests": RECOMMEND_REQUESTS,
+    "product_searches": PRODUCT_SEARCHES,
+    "invoice_exports": INVOICE_EXPORTS,
+    "wishlist_items": WISHLIST_ITEMS,
+    "club_orders": CLUB_ORDERS,
     "segment_models": SEGMENT_MODELS,
 }
