@@ -22,12 +22,12 @@ def plain_text(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, " +", " ")))
 
 
-def _without_one(text: Column) -> Column:
-    """The text's forms with one character left out."""
+def _without_one(text: Column, first: Column) -> Column:
+    """The text's forms with one character left out, from the place ``first`` on."""
     return F.when(
-        F.length(text) > 0,
+        F.length(text) >= first,
         F.transform(
-            F.sequence(F.lit(1), F.length(text)),
+            F.sequence(first, F.length(text)),
             lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))),
         ),
     ).otherwise(F.array().cast("array<string>"))
@@ -35,10 +35,10 @@ def _without_one(text: Column) -> Column:
 
 def _shortened(text: Column) -> Column:
     """The text and its forms with one or two characters left out."""
-    forms = [F.array(text)]
-    for _ in range(EDITS):
-        forms.append(F.array_distinct(F.flatten(F.transform(forms[-1], _without_one))))
-    return F.concat(*forms)
+    one = _without_one(text, F.lit(1))
+    # The second one comes later in the text, so that each pair is left out once.
+    two = F.flatten(F.transform(one, lambda form, i: _without_one(form, i + 1)))
+    return F.concat(F.array(text), one, two)
 
 
 def _third(text: Column, length: Column, part: int, shift: int = 0) -> Column:
@@ -58,8 +58,10 @@ def filed(texts: DataFrame, column: str, searched: bool) -> DataFrame:
         thirds = F.array(*[_third(text, length, part) for part in range(3)])
         short, long = length <= LONG, length > LONG
     none = F.array().cast("array<string>")
+    # One text gives hundreds of keys, so the work is dealt by the number of texts, not their bytes.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = F.concat(F.when(short, _shortened(text)).otherwise(none), F.when(long, thirds).otherwise(none))
-    return texts.select(column, F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("key"))
+    return texts.repartition(tasks, column).select(column, F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("key"))
 
 
 def similar_names(typed: DataFrame, names: DataFrame) -> DataFrame:
@@ -82,8 +84,10 @@ def correct_searches(searches: DataFrame, descriptions: DataFrame) -> DataFrame:
     twice counts once.
     """
     counted = searches.filter("typed is not null").groupBy("typed").agg(F.count_distinct("search_id").alias("searches"))
-    counted = counted.withColumn("plain", plain_text(F.col("typed")))
-    products = descriptions.toDF("product").filter("product is not null").distinct().withColumn("name", plain_text(F.col("product")))
+    # Both are read several times, and the names come from a scan of all sales.
+    counted = counted.withColumn("plain", plain_text(F.col("typed"))).checkpoint()
+    products = descriptions.toDF("product").filter("product is not null").distinct()
+    products = products.withColumn("name", plain_text(F.col("product"))).checkpoint()
     found = similar_names(counted.select(F.col("plain").alias("typed")).distinct(), products.select("name").distinct())
     named = found.join(products, "name").select(F.col("typed").alias("plain"), "product", "edits")
     return counted.join(named, "plain", "left").select("typed", "searches", "product", "edits")
