@@ -88,6 +88,12 @@ def test_line_dedup_and_its_reversal(spark, scratch):
     assert cleaned.agg({"n_dropped": "sum"}).first()[0] == 0
 
 
+def test_index_without_repeated_lines_keeps_its_shards(spark, scratch):
+    index = line_dedup.empty_index(spark, 5 * line_dedup.SHARD_LINES)
+    line_dedup.save_index(index, f"{scratch}/index")
+    assert line_dedup.load_index(spark, f"{scratch}/index").shards == index.shards == 5
+
+
 def test_line_dedup_of_nothing(spark):
     docs = documents(spark, [])
     index = line_dedup.insert_documents(line_dedup.empty_index(spark, 0), docs)
@@ -235,6 +241,21 @@ def test_one_document_of_each_class_stays(spark):
     assert near_duplicates.keep_one_of_each_class(documents(spark, [])).count() == 0
 
 
+def test_each_text_keeps_one_version_where_ids_repeat(spark):
+    one, two = variants(3, 2, 1), variants(4, 2, 1)
+    docs = documents(spark, [(10, one[0]), (20, one[1]), (10, two[0]), (5, two[1])])
+    kept = near_duplicates.keep_one_of_each_class(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(10, one[0]), (5, two[1])])
+
+
+def test_rows_without_ids_are_linked(spark):
+    texts = variants(5, 3, 1)
+    docs = documents(spark, [(None, t) for t in texts] + [(None, None)])
+    linked = near_duplicates.link_documents(docs).collect()
+    assert sorted(tuple(r) for r in linked) == [(None, None, 0, 1)] + [(None, None, 2, 3)] * 3
+    assert near_duplicates.keep_one_of_each_class(docs).count() == 2
+
+
 def test_bands_reach_the_recall():
     bands = near_duplicates.bands_for(0.995)
     assert 1 - (1 - 0.8**near_duplicates.ROWS) ** bands >= 0.995

@@ -3,7 +3,8 @@
 The ``tokenizers`` library defines the ids. For the usual byte-level vocabularies, whose
 ids follow the order of the merges, ``tiktoken`` gives the same ids several times faster.
 It is used only for texts of long-established characters without special tokens, where
-both libraries split words alike; every other text goes through ``tokenizers``.
+both libraries split words alike; every other text goes through ``tokenizers``, and so
+does one with a very long run of white space.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tillwise.llm.common import worker_cache
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # Characters outside these ranges may be classed differently by the two libraries.
 UNSURE = re.compile("[^\t\n\r\x20-\x7e¡-ɏ‐-‧€]")
+# The split rule needs a stack as deep as a run of white space is long.
+LONG_SPACE = re.compile(r"\s{1000}")
 # A single space between two visible characters always starts a new word.
 CUT = re.compile(r"(?<!\s) (?!\s)")
 DOUBLE_SPACE = re.compile(r"\s\s")
@@ -79,7 +82,8 @@ class Encoder:
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
 
     def ids(self, text: str) -> list[int]:
-        if self.fast and not UNSURE.search(text) and not any(s in text for s in self.special):
+        special = any(s in text for s in self.special)
+        if self.fast and not special and not UNSURE.search(text) and not LONG_SPACE.search(text):
             return self.fast.encode_ordinary(text)
         return self.exact.encode(text, add_special_tokens=False).ids
 

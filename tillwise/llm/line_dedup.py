@@ -136,14 +136,13 @@ def empty_index(spark: SparkSession, expected_lines: int) -> LineIndex:
 def save_index(index: LineIndex, folder: str) -> None:
     """Write the index to a new folder."""
     index.references.write.parquet(f"{folder}/references")
-    index.filters.withColumn("shards", F.lit(index.shards)).write.parquet(f"{folder}/filters")
+    index.filters.write.parquet(f"{folder}/filters")
+    index.filters.sparkSession.createDataFrame([(index.shards,)], "shards int").write.parquet(f"{folder}/shards")
 
 
 def load_index(spark: SparkSession, folder: str) -> LineIndex:
-    filters = spark.read.parquet(f"{folder}/filters")
-    row = filters.select("shards").first()
-    references = spark.read.parquet(f"{folder}/references")
-    return LineIndex(references, filters.drop("shards"), row["shards"] if row else 1)
+    references, filters, shards = (spark.read.parquet(f"{folder}/{part}") for part in ("references", "filters", "shards"))
+    return LineIndex(references, filters, shards.first()["shards"])
 
 
 def _update(index: LineIndex, references: DataFrame, touched: DataFrame, min_docs: int) -> LineIndex:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import text_of
@@ -77,8 +77,13 @@ def band_hashes(grams: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
     return out.view(np.int64)
 
 
+def text_key() -> Column:
+    """With the ``doc_id``, this tells rows apart that share an id or have none."""
+    return F.xxhash64(text_of()).alias("text_key")
+
+
 def sign(docs: DataFrame, bands: int, n: int = NGRAM) -> DataFrame:
-    """``doc_id, node, bands``: the node is null for texts without words."""
+    """``doc_id, text_key, node, bands``: the node is null for texts without words."""
 
     @F.pandas_udf("node bigint, bands array<bigint>")
     def signatures(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -90,8 +95,8 @@ def sign(docs: DataFrame, bands: int, n: int = NGRAM) -> DataFrame:
                 hashes.append(band_hashes(grams, bands) if len(grams) else None)
             yield pd.DataFrame({"node": pd.Series(nodes, dtype="Int64"), "bands": pd.Series(hashes, dtype=object)})
 
-    signed = docs.select("doc_id", signatures.asNondeterministic()(text_of()).alias("s"))
-    return signed.select("doc_id", "s.node", "s.bands")
+    signed = docs.select("doc_id", text_key(), signatures.asNondeterministic()(text_of()).alias("s"))
+    return signed.select("doc_id", "text_key", "s.node", "s.bands")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -176,14 +181,18 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     at least ``threshold``, copies included. Rows connected by links form a class, named by
     its smallest ``doc_id``. A text of fewer than ``n`` words is one gram, so it links only
     to texts of the same words; null, empty and blank texts link to nothing and are classes
-    of their own. Rows with a null ``doc_id`` are only compared with other texts if a row with
-    an id holds the same words.
+    of their own. Rows are told apart by id and text, so ids may repeat or be null; a class
+    without any id has a null ``class_id``.
     """
+    return link_rows(docs, threshold, recall, n).select("doc_id", "class_id", "n_links", "class_size")
+
+
+def link_rows(docs: DataFrame, threshold: float, recall: float, n: int = NGRAM) -> DataFrame:
+    """The columns of ``link_documents``, ``text_key``, and ``first``: whether a row names its class."""
     signed = sign(docs, bands_for(recall, threshold), n).checkpoint()
     worded = signed.filter("node is not null")
-    copies = worded.groupBy("node").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first"), F.first("bands").alias("bands")
-    )
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    copies = worded.groupBy("node").agg(F.count("*").alias("copies"), F.min(row).alias("first"), F.first("bands").alias("bands"))
     copies = copies.checkpoint()
     banded = copies.select("node", F.posexplode("bands").alias("band", "hash"))
     star = banded.groupBy("band", "hash").agg(F.min("node").alias("b"), F.count("*").alias("size")).filter("size > 1")
@@ -191,8 +200,9 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     groups = components(candidates)
 
     # The first document of each node stands for it; only these texts are read again.
-    members = groups.join(copies.select("node", "copies", "first"), "node").select("node", "root", "copies", F.col("first").alias("doc_id"))
-    texts = members.join(docs.select("doc_id", text_of().alias("text")), "doc_id")
+    members = groups.join(copies.select("node", "copies", "first"), "node")
+    rows = docs.select("doc_id", text_key(), text_of().alias("text"))
+    texts = members.join(rows, _same_row(rows, members["first"]))
 
     @F.pandas_udf("node bigint, grams binary")
     def grams_of(texts: pd.Series) -> pd.DataFrame:
@@ -200,9 +210,8 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         return pd.DataFrame({"node": pd.Series(map(node_of, sets), dtype="Int64"), "grams": [g.tobytes() for g in sets]})
 
     sets = texts.select("node", "root", "copies", grams_of.asNondeterministic()("text").alias("s"))
-    # Rows that share an id may hold other texts; only the node's own text counts.
-    sets = sets.filter("node = s.node").select("node", "root", "copies", "s.grams")
-    sets = sets.dropDuplicates(["node"]).checkpoint()
+    # Repeated rows give their node's set several times.
+    sets = sets.select("node", "root", "copies", "s.grams").dropDuplicates(["node"]).checkpoint()
     sizes = sets.groupBy("root").agg(F.count("*").alias("nodes"), F.sum(F.octet_length("grams") / 8).alias("total"))
     blocks = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("total") / BLOCK_GRAMS)).cast("int")
     blocked = sets.join(sizes.select("root", blocks.alias("blocks")), "root")
@@ -233,23 +242,32 @@ def link_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         .join(classes, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    named = nodes.groupBy("root").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
+    named = nodes.groupBy("root").agg(F.min("first").alias("head"), F.sum("copies").alias("class_size"))
     named = nodes.join(named, "root").select(
-        "node", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "node", "head", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return signed.select("doc_id", "node").join(named, "node", "left").select(
+    linked = signed.select("doc_id", "text_key", "node").join(named, "node", "left")
+    return linked.select(
         "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         F.coalesce("class_size", F.lit(1)).cast("bigint").alias("class_size"),
+        "text_key",
+        (F.col("head").isNull() | _same_row(linked, F.col("head"))).alias("first"),
     )
 
 
+def _same_row(rows: DataFrame, other: Column) -> Column:
+    """Whether a row of ``rows`` is the one that ``other`` names."""
+    return (rows["text_key"] == other["text_key"]) & rows["doc_id"].eqNullSafe(other["doc_id"])
+
+
 def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """The rows of ``docs`` that are the first of their near-duplicate class, columns unchanged.
 
-    Rows with a null ``doc_id`` always stay, and rows that share an id stay or go together.
+    Rows that are equal in id and text stay or go together.
     """
-    linked = link_documents(docs, threshold, recall)
-    dropped = linked.filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = link_rows(docs, threshold, recall).filter("not first").select("doc_id", "text_key").distinct()
+    other = dropped.select(F.struct("doc_id", "text_key").alias("dropped row"))
+    same = (F.xxhash64(text_of()) == F.col("dropped row.text_key")) & docs["doc_id"].eqNullSafe(F.col("dropped row.doc_id"))
+    return docs.join(other, same, "left_anti")

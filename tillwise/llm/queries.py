@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
 from tillwise.llm import secret_scan, token_counts, url_rules
 from tillwise.llm.common import read_corpus
+from tillwise.session import path_exists
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from each document because newer documents repeat them, and a hash of what stays."""
     docs = read_corpus(spark, tables_dir).select("doc_id", "text")
-    expected = docs.select(F.sum(F.length("text")) / 400).first()[0] or 0
+    expected = docs.select(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
     index = line_dedup.insert_documents(line_dedup.empty_index(spark, int(expected)), docs)
     cleaned = line_dedup.clean_documents(index, docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
@@ -78,10 +79,17 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.link_documents(read_corpus(spark, tables_dir))
 
 
+def learned_limits(spark: SparkSession, tables_dir: str, docs: DataFrame) -> quality_rules.LowerLimits:
+    """Compression limits learned from the labels table; wide fixed ones where there is no such table."""
+    if not path_exists(spark, f"{tables_dir.rstrip('/')}/labels.parquet"):
+        return quality_rules.LowerLimits()
+    return quality_rules.limits_from_labels(docs, read_corpus(spark, tables_dir, "labels"))
+
+
 def check_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts, repetition, compression and the verdict for every document."""
-    docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
-    return quality_rules.apply_quality_rules(docs, quality_rules.limits_from_labels(docs, labels))
+    docs = read_corpus(spark, tables_dir)
+    return quality_rules.apply_quality_rules(docs, learned_limits(spark, tables_dir, docs))
 
 
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
