@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_period
+from tillwise.operators import bootstrap, future_orders
 from tillwise.operators.rfm import add_days, customer_rfm, whole_days_between
 from tillwise.operators.segmentation import NOTEBOOK_SEGMENT_NAMES, assign, model_from_row, nearest_cluster, segment_name, z_columns
 from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines
-from tillwise.plans.segment_reports import saved_model
+from tillwise.plans.segment_reports import label_segments, saved_model
 from tillwise.sources.tables import read_table
 
 
+def expected_purchases(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Which club members still order, and how often each will in the next 90 days."""
+    return future_orders.expected_purchases(read_table(spark, tables_dir, "club_orders"), days)
+
+
+def spend_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences in mean spend between the customer segments, with 95% bootstrap intervals."""
+    customers = label_segments(spark, tables_dir)
+    spend = customers.select(F.col("segment").alias("name"), F.xxhash64("customer_id").alias("key"), F.col("monetary").alias("value"))
+    return bootstrap.mean_differences(spend).withColumnsRenamed({"a": "segment_a", "b": "segment_b"})
+
+
 def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, the number of dated invoices and the median days between one and the next.
 
