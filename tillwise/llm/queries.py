@@ -58,7 +58,8 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped from each document because newer documents repeat them, and a hash of what stays."""
     docs = read_corpus(spark, tables_dir).select("doc_id", "text")
-    expected = docs.select(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit("")))
+    expected = docs.select(F.sum(breaks + 1)).first()[0] or 0
     index = line_dedup.insert_documents(line_dedup.empty_index(spark, int(expected)), docs)
     cleaned = line_dedup.clean_documents(index, docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
