@@ -111,53 +111,14 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
         F.coalesce(F.col("new_invoices"), F.lit(0)).cast("bigint").alias("new_invoices"),
     )
     deltas.write.mode("overwrite").parquet(f"{store}/customers/batch={batch_id}")
-    _commit(spark, store, batch_id)
-    return True
-
-
-def _commit(spark: SparkSession, store: str, batch_id: str) -> None:
-    now = dt.datetime.now(dt.timezone.utc)
-    record = spark.createDataFrame([(batch_id, now)], LEDGER).coalesce(1)
+    record = spark.createDataFrame([(batch_id, dt.datetime.now(dt.timezone.utc))], LEDGER).coalesce(1)
     record.write.mode("overwrite").parquet(f"{store}/ledger/batch={batch_id}")
-
-
-def compact(spark: SparkSession, store: str, batch_id: str) -> bool:
-    """Fold every committed customer delta into one delta committed under ``batch_id``.
-
-    The folded delta replaces the deltas it covers, so reads stay proportional to the
-    number of customers instead of customers × batches. The covered batches stay in
-    the ledger (a replay of any of them is still skipped); their delta partitions are
-    only ignored from then on, through the ``folded`` marker written with the fold.
-    """
-    committed = _committed_ids(spark, store)
-    if str(batch_id) in committed:
-        return False
-    live = _live_ids(spark, store, committed)
-    folded = customer_table(spark, store).select(
-        "customer_id", "last_purchase", "monetary_exact", F.col("frequency").alias("new_invoices")
-    )
-    folded.write.mode("overwrite").parquet(f"{store}/customers/batch={batch_id}")
-    spark.createDataFrame([(b,) for b in live], "batch_id string").coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/folded/batch={batch_id}"
-    )
-    _commit(spark, store, str(batch_id))
     return True
 
 
-def _live_ids(spark: SparkSession, store: str, committed: list[str]) -> list[str]:
-    """Committed batches whose deltas have not been folded into a later compaction."""
-    folded: set[str] = set()
-    for b in committed:
-        path = f"{store}/folded/batch={b}"
-        if is_complete_table(spark, path):
-            folded |= {r["batch_id"] for r in spark.read.schema("batch_id string").parquet(path).collect()}
-    return [b for b in committed if b not in folded]
-
-
 def customer_table(spark: SparkSession, store: str) -> DataFrame:
     """The current customer table: last purchase, exact spend and distinct invoices."""
-    committed = _committed_ids(spark, store)
-    deltas = _committed(spark, store, "customers", DELTAS, _live_ids(spark, store, committed))
+    deltas = _committed(spark, store, "customers", DELTAS, _committed_ids(spark, store))
     return deltas.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.sum("monetary_exact").cast("decimal(38,4)").alias("monetary_exact"),
