@@ -44,6 +44,13 @@ TELLING = re.compile(
 )
 ODD = re.compile(r"[0-9]|[a-z][A-Z]|[!@#$%^&*~?][A-Za-z]")
 WORD = re.compile(r"\S+")
+# The password in an address such as scheme://user:password@host.
+LOGIN = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
+# Names, paths and calls in code: plain words joined by signs, perhaps with brackets and what they hold.
+CODE = re.compile(r"""[$@&*!-]*[{(]?[A-Za-z_]+[0-9]?(?:(?:[./-]|->|::)[A-Za-z_]+[0-9]?)*(?:[(\[{<].*)?[)}\]]*""")
+CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]+", re.IGNORECASE)
+# A short prefix that names the issuer, then a long random part.
+ISSUED = re.compile(r"[A-Za-z]{2,6}[_-](?:[A-Za-z]{2,6}[_-])?[A-Za-z0-9_-]{16,}")
 # What stands around a value within its word: a name with its sign, quotes, brackets, stops.
 NAMED = re.compile(r"""["']?[A-Za-z_.-]+["']?(?::=|[:=])(?!=*\Z)""")
 OPENING, CLOSING = "\"'`([{<", "\"'`)]}>,;.:"
@@ -66,7 +73,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def value_in(text: str, start: int, end: int) -> Span:
-    """The word without a name assigned to it, quotes, brackets and stops."""
+    """The word without a name assigned to it, quotes, brackets and stops; of an address, its password."""
+    if login := LOGIN.search(text, start, end):
+        return login.span(1)
     if named := NAMED.match(text, start, end):
         start = named.end()
     word = text[start:end].lstrip(OPENING)
@@ -83,13 +92,15 @@ def candidate_runs(text: str) -> list[list[Span]]:
             at -= 1
         return at
 
-    done = 0
+    done = stop = 0
     for m in TELLING.finditer(text):
         if m.start() < done:
             continue
-        stop = text.find("\n", m.end())
+        if stop < m.end():
+            stop = text.find("\n", m.end())
+            stop = stop if stop >= 0 else len(text)
         start = word_start(m.start(), done)
-        for i, w in enumerate(WORD.finditer(text, start, stop if stop >= 0 else len(text))):
+        for i, w in enumerate(WORD.finditer(text, start, stop)):
             if i or NAMED.match(text, w.start(), w.end()):
                 words[w.start()] = w.end()
             if not i:
@@ -97,6 +108,11 @@ def candidate_runs(text: str) -> list[list[Span]]:
             if i == WORDS_AFTER:
                 break
     at = 0
+    for m in LOGIN.finditer(text):
+        if m.start() >= at:
+            start, at = word_start(m.start(), at), WORD.match(text, m.start()).end()
+            words[start] = at
+    at = 0
     while m := ODD.search(text, at):
         start, at = word_start(m.start(), at), WORD.match(text, m.start()).end()
         if at - start >= MIN_CHARS:
@@ -153,10 +169,27 @@ def features(text: str, span: Span, kind: str) -> list[str]:
         f"told {bool(told)} {sign} {quoted} {min(3, len(since.split()))}",
         f"told {bool(told)} {quoted or sign} {digits > 0} {upper and lower}",
         f"plain {word[1:].islower() and word.isalpha()} {bool(told)} {sign} {quoted}",
+        f"code {bool(CODE.fullmatch(word))} {any(c in word for c in '([{<')} {digits > 0}",
+        f"consonants {min(6, max(map(len, CONSONANTS.findall(word)), default=0))} {mixed}",
+        f"issued {bool(ISSUED.fullmatch(word)) and digits > 1}",
+        f"login {text[end : end + 1] == '@' and before[-1:] == ':'}",
         f"file {kind}",
     ]
 
 
+# Plain words for the generated texts.
+COMMON = """
+about address after all and answer any are ask back basic because before box build call can check city client code cold
+company config count day default different door down each end every example field file find first for form from garden get
+give good group hand have header help here home house how input into item just keep kind know last letter light line list
+local long look made mail make many message method name need new next not number of old on open order other our out page
+part path people place plan point public read request result return right river same see send server session set should
+show simple slow some start state step still store string table take text that the their then there they thing this time to
+tree try turn type under until update use user value very wait walk want water way week when where which while window with
+without word work world write year yellow young your
+""".split()
+
+
 class SecretField:
     """A linear-chain conditional random field over the tags OUT, BEGIN and IN."""
 
@@ -212,7 +245,7 @@ class SecretField:
         return self
 
 
-def training_texts(n: int = 260, seed: int = 9) -> list[tuple[str, list[Span]]]:
+def training_texts(n: int = 400, seed: int = 9) -> list[tuple[str, list[Span]]]:
     """Generated settings, prose and key material with invented secrets and harmless numbers.
 
     Settings hold more secrets than prose, and key material consists of little else.
@@ -231,8 +264,8 @@ def training_texts(n: int = 260, seed: int = 9) -> list[tuple[str, list[Span]]]:
             return word + rng.choice(("", "!", "?", "#"))
         return "".join(rng.choices(letters + "+/_-" * (kind < 0.8), k=rng.randint(12, 44)))
 
-    def words(k: int) -> str:
-        return " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(k))
+    def words(k: int, join: str = " ") -> str:
+        return join.join(rng.choices(COMMON, k=k))
 
     def number(k: int) -> str:
         return "".join(rng.choices(string.digits, k=k))
@@ -240,19 +273,46 @@ def training_texts(n: int = 260, seed: int = 9) -> list[tuple[str, list[Span]]]:
     named = ("password", "secret", "token", "key", "auth", "bearer", "credential", "credentials", "passphrase", "pass")
     assigned, told = (' = "', "=", ": ", ": '", " := "), (" is ", " ", ' "', ' = "', ": ")
 
+    def code() -> str:
+        """Code and settings that speak of secrets without holding one."""
+        name, ident, env = rng.choice(named), words(rng.randint(1, 3), rng.choice("_.")), words(2, "_").upper()
+        camel = words(1) + words(2).title().replace(" ", "")
+        return rng.choice((
+            f'{name} = {ident}["{env}"]', f'{name}: ${{{env}}}', f'{name} = {ident}("{env}")', f"{name} = {ident}", f"{name} = self.{ident}",
+            f"{ident}.next_{name}({words(1)})", f"{name}: {words(1)}", f"{name}: {words(rng.randint(2, 6))}", f"def get_{name}(self, {ident}):",
+            f"if {name} == {ident}:", f"if {name} is None: return {ident}", f"{name} = {camel}({words(1)})", f"{name} = {camel}", f"{ident}({name}={camel})",
+            f'"{name}": {{"type": "{words(1)}"}}', f"for {name}, {words(1)} in {ident}.items():", f"{name}s = [{words(1)}.{name} for {words(1)} in {ident}]",
+            f"{name} := {ident}.{camel}()", f"{name} = {ident}[{number(1)}]", f"const {name} = process.env.{env};", f"{name}: {rng.choice(('true', 'false', 'null', 'none'))}",
+            f"{name}_length = {number(2)}", f"{name} = <your-{words(1)}-here>", f"postgres://{words(1)}.{words(1)}/{words(1)}", f"https://{words(1)}.com:{number(4)}/{ident}",
+        ))
+
+    def bare() -> tuple[str, str, str]:
+        """Secrets that their own form or address gives away, with what stands around them."""
+        if rng.random() < 0.5:
+            prefix = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 5))) + rng.choice("_-")
+            return "", prefix + "".join(rng.choices(letters, k=rng.randint(20, 40))), ""
+        secret = rng.choice((value(), words(1) + number(rng.randint(1, 4)), words(2, "-"), words(1)))
+        return f"{rng.choice(('postgres', 'mysql', 'https', 'redis', 'amqp'))}://{words(1)}:", secret, f"@{words(2, '.')}:{number(4)}/{words(1)}"
+
     def line(kind: str) -> tuple[str, list[Span]]:
         settings = kind == "settings"
         joins = assigned if settings else told
         text, spans = "" if settings else words(rng.randint(0, 6)).capitalize() + " ", []
         drawn = rng.random()
-        if drawn < (0.12 if settings else 0.06):
-            # A phrase of plain words is only told by a sign and quotes, or by the end of its line.
-            phrase, quote = words(rng.randint(3, 6)), rng.choice(('"', "'", "") if settings else ('"', "'"))
+        if drawn < (0.08 if settings else 0.05):
+            # A phrase of plain words is only told by a sign and quotes.
+            phrase, quote = words(rng.randint(3, 6)), rng.choice("\"'")
             text += rng.choice(("passphrase", "password", "secret", "pass")) + rng.choice((" = ", ": ", "=")) + quote
-            return text + phrase + quote + " " * bool(quote) + words(rng.randint(0, 4) if quote else 0), [(len(text), len(text) + len(phrase))]
-        if drawn < 0.2:
+            return text + phrase + quote + " " + words(rng.randint(0, 4)), [(len(text), len(text) + len(phrase))]
+        if drawn < 0.15:
             return text + rng.choice(named) + " " + words(rng.randint(2, 9)) + rng.choice((".", "", ",")), []
-        if drawn < (0.6 if settings else 0.45):
+        if drawn < (0.4 if settings else 0.2):
+            return text + code(), []
+        if drawn < (0.48 if settings else 0.26):
+            before, secret, after = bare()
+            text += rng.choice(("", words(1) + " ", words(1).upper() + "_URL=", f'{words(1)} = "')) + before
+            return text + secret + after + rng.choice(("", " " + words(2))), [(len(text), len(text) + len(secret))]
+        if drawn < (0.75 if settings else 0.5):
             text += rng.choice(named) + (join := rng.choice(joins))
             for _ in range(rng.choice((1, 1, 1, 2))):
                 part = value()
