@@ -1,12 +1,14 @@
 """Operators that compare or place documents, against plain restatements."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, words
 from tillwise.llm import exact_dedup, line_dedup, mixing, near_duplicates, packing
@@ -131,11 +133,26 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix_sources(documents(spark, [(1, None), (2, "")])).count() == 0
 
 
-def test_poisson_steps():
-    for rate in (0.3, 4.0, 900.0):
-        steps = np.array(mixing.poisson_steps(rate))
-        counts = np.searchsorted(steps, (np.arange(100_000) + 0.5) / 100_000, side="right")
+def test_poisson_counts():
+    uniform = (np.arange(100_000) + 0.5) / 100_000
+    for rate in (0.3, 4.0, 900.0, 3e7):
+        counts = mixing.poisson_counts(rate, uniform)
         assert abs(counts.mean() / rate - 1) < 0.01 and abs(counts.var() / rate - 1) < 0.02
+    for rate in (0.3, 4.0):
+        chances = np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(40)])
+        assert (mixing.poisson_counts(rate, uniform) == np.searchsorted(chances, uniform, side="right")).all()
+    assert mixing.poisson_counts(0.0, uniform).sum() == 0
+
+
+def test_a_tiny_source_with_a_huge_rate(spark):
+    docs = documents(spark, [(i, words(200, i), "big") for i in range(200)] + [(900, "x", "tiny"), (None, "y", "tiny")])
+    mixed = mixing.mix_sources(docs, {"big": 1, "tiny": 1})
+    tiny = mixed.filter("source = 'tiny'").groupBy("text").agg(F.count("*").alias("n"), F.countDistinct("copy").alias("copies"), F.max("copy").alias("last"))
+    rate = mixed.filter("source = 'tiny'").first()["repetition_rate"]
+    assert rate > 50_000
+    for row in tiny.collect():
+        assert row["n"] == row["copies"] == row["last"] and abs(row["n"] / rate - 1) < 0.05
+    assert tiny.count() == 2
 
 
 def test_packing_places_every_token_once(spark):

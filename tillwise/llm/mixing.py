@@ -11,6 +11,8 @@ Shares are measured in bytes of text, the nearest thing to tokens that needs no
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,23 +23,29 @@ from tillwise.llm.common import text_of
 # Without given weights, a source's weight is its size to this power: large sources still
 # lead, but small ones are seen more often than they occur.
 SIZE_POWER = 0.5
-# Up to this many sources, the table of rates is broadcast (a few hundred bytes each).
-BROADCAST_SOURCES = 10_000
-# The distribution is cut where less than this probability is left.
-TAIL = 1e-12
+# The table of rates is broadcast while the names of its sources fit in this many bytes.
+BROADCAST_BYTES = 8_000_000
+# Counts further than this many standard deviations from the mean are never drawn.
+REACH = 12
+# Copies of one document that are made at once.
+COPIES = 1024
 
 
-def poisson_steps(rate: float) -> list[float]:
-    """Cumulative probabilities P(count <= k), k = 0, 1, ..., up to the cut tail.
+def poisson_counts(rate: float, uniform: np.ndarray) -> np.ndarray:
+    """Poisson-distributed counts with mean ``rate``, one for each uniform number in [0, 1).
 
-    A uniform number u maps to the count of steps at or below it.
+    Only the probabilities near the mean are worked out, so memory grows with the square
+    root of the rate.
     """
     if not rate > 0:
-        return [1.0]
-    k = np.arange(int(rate + 12 * np.sqrt(rate) + 24))
-    log_factorial = np.concatenate([[0.0], np.cumsum(np.log(k[1:]))])
-    steps = np.cumsum(np.exp(k * np.log(rate) - rate - log_factorial))
-    return steps[: int(np.searchsorted(steps, 1 - TAIL)) + 1].tolist()
+        return np.zeros(len(uniform), np.int64)
+    spread = REACH * math.sqrt(rate)
+    first = max(0, int(rate - spread))
+    k = np.arange(first, int(rate + spread) + 2 * REACH)
+    # Each probability is the one before it times rate / k.
+    steps = np.concatenate([[first * math.log(rate) - rate - math.lgamma(first + 1)], math.log(rate) - np.log(k[1:])])
+    below = np.cumsum(np.exp(np.cumsum(steps)))
+    return first + np.searchsorted(below / below[-1], uniform, side="right")
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0) -> DataFrame:
@@ -67,25 +75,29 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
     repeated equally often. An empty table gives an empty mix.
     """
 
-    @F.pandas_udf("array<double>")
-    def steps(rate: pd.Series) -> pd.Series:
-        return rate.map(poisson_steps)
+    @F.pandas_udf("bigint")
+    def repetitions(rate: pd.Series, uniform: pd.Series) -> pd.Series:
+        return uniform.groupby(rate).transform(lambda u: poisson_counts(u.name, u.to_numpy()))
 
     docs = docs.drop("copy", "repetition_rate")
-    rates = source_rates(docs, weights, size).select("source", "rate", steps("rate").alias("steps")).checkpoint()
-    if rates.count() <= BROADCAST_SOURCES:
+    rates = source_rates(docs, weights, size).select("source", "rate").checkpoint()
+    if (rates.agg(F.sum(F.octet_length("source") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
         rates = F.broadcast(rates)
     # Within a struct, the documents' own columns cannot clash with the ones added here.
     whole = docs.select(F.struct("*").alias("doc"))
-    doc_id, text = F.col("doc.doc_id"), F.col("doc.text")
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) / F.lit(float(1 << 53))
-    rated = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).withColumn("uniform", uniform)
-    copies = rated.withColumn("copies", F.size(F.filter("steps", lambda s: s <= F.col("uniform")))).filter("copies > 0")
-    mixed = copies.select("doc", "rate", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    key = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
+    rated = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).filter("rate > 0").withColumn("key", key)
+    uniform = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
+    copies = rated.withColumn("copies", repetitions.asNondeterministic()("rate", uniform)).filter("copies > 0")
+    # A document with very many copies is repeated in two steps, so no long list is ever built.
+    last = F.col("copies") - 1
+    heads = copies.withColumn("head", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPIES).cast("bigint"))))
+    several = F.sequence(F.col("head"), F.least(last, F.col("head") + COPIES - 1))
+    mixed = heads.select("doc", "key", "rate", F.explode(several).alias("copy"))
     # A random partition for each copy, and a random order within it.
     return (
-        mixed.withColumn("place", F.xxhash64(F.lit(seed + 1), doc_id, "copy"))
+        mixed.withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy"))
         .repartition("place")
         .sortWithinPartitions(F.xxhash64(F.lit(seed + 2), "place"))
-        .select("doc.*", "copy", F.col("rate").alias("repetition_rate"))
+        .select("doc.*", (F.col("copy") + 1).alias("copy"), F.col("rate").alias("repetition_rate"))
     )
