@@ -99,6 +99,12 @@ class Encoder:
             return None
         return CUT.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
 
+    def frequent_words(self) -> list[str]:
+        """Words that have a token of their own when they stand after a space."""
+        tokens = self.fast.token_byte_values() if self.fast else []
+        words = (t[1:].decode("utf-8", "ignore") for t in tokens if t[:1] == b" ")
+        return sorted({w for w in words if w and w.isprintable() and " " not in w})
+
 
 def worker_encoder(content: str) -> Encoder:
     """This worker's encoder for a tokenizer file."""

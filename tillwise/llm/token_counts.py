@@ -1,19 +1,17 @@
 """Token counts of whole texts without shuffling a single word.
 
-Two tiers answer almost every word in the map task. The first is a broadcast hash table
-with the token counts of the corpus's frequent words. The second is a cache in each
-Python worker for the words that the table lacks, encoded when first met.
-
-To fill the table, each task counts the words of its own texts and reports only its most
-frequent ones, at most ``PER_TASK``. The table holds ``TABLE_WORDS`` words at most, so the
-broadcast stays at a few megabytes for any corpus. It only saves time: the counts are
-exact whatever it holds.
+Two tiers answer almost every word in the map task. The first is a broadcast hash table of
+frequent words with their token counts. The second is a cache in each Python worker for the
+words that the table lacks, encoded when first met.
+
+The frequent words come from the tokenizer's own vocabulary: byte-pair merges give a whole
+word a token of its own exactly when it is frequent. So no pass over the texts is needed to
+find them, and the table's size depends on the vocabulary alone (about 2 MB for 50,000
+tokens). It only saves time: the counts are exact whatever it holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,32 +19,12 @@ from pyspark.sql import functions as F
 from tillwise.llm.common import text_of, worker_cache
 from tillwise.llm.encoder import Encoder, read_tokenizer, worker_encoder
 
-TABLE_WORDS = 50_000
-PER_TASK = 4_000
-# A task's counter, and a worker's cache, hold this many words before they are thinned.
+# A worker's cache holds this many words before it starts afresh.
 HELD_WORDS = 400_000
-# Longer words are rarely frequent, and would make the table large.
+# Longer words are rarely met twice, and would make the cache large.
 LONGEST = 40
 
 
-def frequent_words(docs: DataFrame, size: int = TABLE_WORDS) -> list[str]:
-    """The words most often met, by the counts of each task's own most frequent ones."""
-
-    def count(batches):
-        seen: Counter = Counter()
-        for pdf in batches:
-            for text in pdf["text"]:
-                seen.update(text.split(" "))
-                if len(seen) > HELD_WORDS:
-                    seen = Counter(dict(seen.most_common(HELD_WORDS // 4)))
-        top = [(w, n) for w, n in seen.most_common(PER_TASK) if 0 < len(w) <= LONGEST and w.isprintable()]
-        yield pd.DataFrame(top, columns=["word", "n"])
-
-    found = docs.select(text_of().alias("text")).mapInPandas(count, "word string, n bigint")
-    top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [r["word"] for r in top.collect()]
-
-
 def _counter(content: str, table: dict[str, int]):
     """A function from text to token count, for use inside one worker."""
     encoder = worker_encoder(content)
@@ -82,8 +60,7 @@ def count_tokens(docs: DataFrame, limit: int = 1024, tokenizer: str | None = Non
     context = docs.sparkSession.sparkContext
     content = read_tokenizer(tokenizer)
     encoder = Encoder(content)
-    words = frequent_words(docs) if encoder.fast else []
-    shared = context.broadcast((content, {w: len(encoder.ids(" " + w)) for w in words}))
+    shared = context.broadcast((content, {w: len(encoder.ids(" " + w)) for w in encoder.frequent_words()}))
 
     @F.pandas_udf("bigint")
     def n_tokens(texts: pd.Series) -> pd.Series:
