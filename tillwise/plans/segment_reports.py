@@ -22,6 +22,7 @@ from tillwise.operators.segmentation import (
     z_columns,
 )
 from tillwise.operators.silhouette import silhouette, silhouettes
+from tillwise.operators.silhouette_bounds import silhouette_bounds
 from tillwise.operators.welch import welch_ttest
 from tillwise.plans.inputs import CLEAN_LINES_CTE, clean_lines
 from tillwise.sources.tables import read_table
@@ -84,6 +85,12 @@ def silhouette_sampled(spark: SparkSession, tables_dir: str, sample_size: int =
     return silhouette(_points(spark, tables_dir), sample_size=sample_size)
 
 
+def silhouette_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds that surely hold the exact silhouette, for customer bases too large to compare every pair."""
+    points = _points(spark, tables_dir).withColumn("clusters", F.array("cluster"))
+    return silhouette_bounds(points).drop("clustering")
+
+
 def welch_ttest_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return welch_ttest(labelled_customers(spark, tables_dir), "segment", "monetary", "Occasional", "Regular")
 
@@ -132,18 +139,24 @@ def cluster_quality_sweep(
 ) -> DataFrame:
     """Inertia and silhouette of k-means fits for each k (the elbow and silhouette charts).
 
-    The silhouette is exact (every pair of customers) unless ``sample_size`` asks for
-    the sampled estimate, which keeps the sweep linear for very large customer bases.
-    All fits share one pass over the distances.
+    The exact silhouette lies within ``margin`` of the one given. The margin is 0, but for
+    rounding, while the customers have few different values, and the work is linear in the
+    customers. With ``sample_size``, that many customers are scored against all others
+    instead, and the margin is null. All fits share one pass over the distances.
     """
     ks = sorted(ks)
     z = standardize_rfm(spark, tables_dir).checkpoint()
     fits = fit_sweep(z, ks, seed)
     clusters = [nearest_cluster([F.col(c) for c in Z_COLUMNS], fit.centroids) for fit in fits]
     points = z.select(F.col("customer_id").alias("point_id"), F.array(*clusters).alias("clusters"), *Z_COLUMNS)
-    scores = {r["clustering"]: r for r in silhouettes(points, len(ks), sample_size).collect()}
-    rows = [(k, fit.inertia, scores[i]["silhouette"], scores[i]["customers"]) for i, (k, fit) in enumerate(zip(ks, fits))]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, customers bigint")
+    if sample_size is None:
+        middle, margin = (F.col("low") + F.col("high")) / 2, (F.col("high") - F.col("low")) / 2
+        scored = silhouette_bounds(points, len(ks)).select("clustering", middle.alias("silhouette"), "customers", margin.alias("margin"))
+    else:
+        scored = silhouettes(points, len(ks), sample_size).withColumn("margin", F.lit(None))
+    scores = {r["clustering"]: (r["silhouette"], r["customers"], r["margin"]) for r in scored.collect()}
+    rows = [(k, fit.inertia, *scores[i]) for i, (k, fit) in enumerate(zip(ks, fits))]
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, customers bigint, margin double")
 
 
 # Reference SQL for the reports under a saved model: the model arrays of the newest
