@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.common import SPACES, text_of
-from tillwise.llm.quality_classifier import training_texts
+from tillwise.llm.quality_classifier import is_held_out
 
 CHUNK = 4096
 LEVEL = 3
@@ -42,8 +42,7 @@ CHUNK_BAND = (0.30, 0.74)
 # A text is rejected when more than this share of it lies in chunks outside the band.
 BAD_CHUNKS = 0.25
 
-# Clean texts that teach the lower limits, and the margin between the lowest of them and the limit.
-SAMPLE = 2000
+# The margin between the lowest clean text and the limit.
 MARGIN = 0.01
 # Lengths at which a limit is learned, if at least so many clean texts or chunks are near.
 LENGTHS = 2.0 ** np.arange(7, 24)
@@ -58,6 +57,7 @@ MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "compressed_share double, bad_chunks double, in_band boolean"
 )
+DENSITIES = "stretch int, along double, density double, chunks int, chunk_least double"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -98,26 +98,73 @@ class LowerLimits:
         return float(np.interp(np.log(length), np.log(self.lengths), self.least, 0, 0)) if self.lengths else 0.0
 
 
-def learn_limits(clean: list[str]) -> LowerLimits:
-    """Limits a margin under the lowest values that clean texts of each length reach."""
-    compressor = zstandard.ZstdCompressor(level=LEVEL)
-    texts = [d for d in (t.encode("utf-8", "surrogatepass") for t in clean) if len(d) >= BANDS[0][0]]
-    if not texts:
-        return LowerLimits()
-    found = np.array([density(d, len(compressor.compress(d))) for d in texts])
-    # Each text counts for the two lengths around its own. The usual value follows straight lines between them.
-    near = np.maximum(0, 1 - np.abs(np.log2([len(d) for d in texts])[:, None] - np.log2(LENGTHS)))
-    usual = np.linalg.lstsq(near, found, rcond=None)[0]
-    below = found - near @ usual
-    known = [i for i in range(len(LENGTHS)) if near[:, i].sum() >= LEAST_TEXTS]
-    least = [float(usual[i] + below[near[:, i] > 0.3].min() - MARGIN) for i in known]
-    chunks = [density(c, len(compressor.compress(c))) for d in texts for c in chunks_of(d)]
-    return LowerLimits(tuple(LENGTHS[known].tolist()), tuple(least), min(chunks) - MARGIN if len(chunks) >= LEAST_TEXTS else 0.0)
+def clean_densities(text: Column) -> Column:
+    """The density of each text, where its length lies between two of ``LENGTHS``, and its chunks."""
+
+    def measured(text: str, compressor) -> tuple:
+        data = text.encode("utf-8", "surrogatepass")
+        if len(data) < BANDS[0][0]:
+            return None, None, None, 0, None
+        along, stretch = np.modf(np.log2(len(data)) - np.log2(LENGTHS[0]))
+        chunks = [density(c, len(compressor.compress(c))) for c in chunks_of(data)]
+        return int(stretch), float(along), density(data, len(compressor.compress(data))), len(chunks), min(chunks, default=None)
+
+    @F.pandas_udf(DENSITIES)
+    def densities(texts: pd.Series) -> pd.DataFrame:
+        compressor = zstandard.ZstdCompressor(level=LEVEL)
+        names = [part.split()[0] for part in DENSITIES.split(", ")]
+        return pd.DataFrame([measured(t, compressor) for t in texts], columns=names)
+
+    return densities.asNondeterministic()(text)
+
+
+def usual_densities(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The usual density at each of ``LENGTHS``, by least squares over all texts, and how many texts are near it.
+
+    Each text counts for the two lengths around its own, between which the usual value follows a straight line.
+    """
+    near, there, value = 1 - F.col("along"), F.col("along"), F.col("density")
+    products = [near * near, near * there, there * there, near * value, there * value, near, there]
+    sums = texts.groupBy("stretch").agg(*[F.sum(p) for p in products]).collect()
+    # One more length than needed takes the second share of texts beyond the last.
+    n = len(LENGTHS) + 1
+    squares, values, count = np.zeros((n, n)), np.zeros(n), np.zeros(n)
+    for i, aa, ab, bb, a_value, b_value, a, b in sums:
+        squares[i : i + 2, i : i + 2] += [[aa, ab], [ab, bb]]
+        values[i : i + 2] += a_value, b_value
+        count[i : i + 2] += a, b
+    return np.linalg.lstsq(squares, values, rcond=None)[0], count
+
+
+def learn_limits(lowest: list[tuple[float, float]], chunk_least: float | None = None) -> LowerLimits:
+    """Limits a margin under the lowest values of clean texts: (length, value) pairs, and the value for a chunk."""
+    chunk = 0.0 if chunk_least is None else chunk_least - MARGIN
+    return LowerLimits(tuple(length for length, _ in lowest), tuple(value - MARGIN for _, value in lowest), chunk)
 
 
 def limits_from_labels(docs: DataFrame, labels: DataFrame) -> LowerLimits:
-    """Limits learned from documents labelled as good, without those held out for tests."""
-    return learn_limits([text for text, good in zip(*training_texts(docs, labels, SAMPLE)) if good])
+    """Limits learned from all documents labelled as good, without those held out for tests.
+
+    The texts are measured where they are read, so only their measures are joined with the labels.
+    """
+    good = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
+    measured = docs.filter(~is_held_out(F.col("doc_id"))).select("doc_id", clean_densities(text_of()).alias("m"))
+    texts = measured.join(good, "doc_id", "left_semi").select("m.*").filter("stretch is not null").checkpoint()
+    usual, count = usual_densities(texts.filter(F.col("stretch") < len(LENGTHS)))
+
+    expected = F.array(*[F.lit(float(u)) for u in usual])
+    line = F.get(expected, F.col("stretch")) * (1 - F.col("along")) + F.get(expected, F.col("stretch") + 1) * F.col("along")
+    below = F.col("density") - line
+    ends = [F.min(F.when(share > 0.3, below)) for share in (1 - F.col("along"), F.col("along"))]
+    least = np.full(len(usual), np.inf)
+    chunks, chunk_least = 0, np.inf
+    for i, first, second, n, chunk in texts.groupBy("stretch").agg(*ends, F.sum("chunks"), F.min("chunk_least")).collect():
+        if i < len(LENGTHS):
+            least[i : i + 2] = np.fmin(least[i : i + 2], np.array([first, second], float))
+        chunks, chunk_least = chunks + n, min(chunk_least, np.inf if chunk is None else chunk)
+    known = [i for i in range(len(LENGTHS)) if count[i] >= LEAST_TEXTS and np.isfinite(least[i])]
+    lowest = [(float(LENGTHS[i]), float(usual[i] + least[i])) for i in known]
+    return learn_limits(lowest, float(chunk_least) if chunks >= LEAST_TEXTS else None)
 
 
 def compression(data: bytes, compressor, limits: LowerLimits = LowerLimits()) -> tuple[float | None, float, bool]:
