@@ -1,5 +1,7 @@
 """Plan shape: predicates reach the Parquet scan, and no job pairs rows by a cross join."""
 
+import re
+
 import pytest
 
 from tests.support import data_dir
@@ -45,3 +47,17 @@ def test_no_cross_joins(spark, query):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_product_pairs_are_dealt_once_for_their_sums_and_first_names(spark):
+    plan = _plan(R.product_pair_lift(spark, data_dir("sf0.001")))
+    assert re.search(r"hashpartitioning\(item_id#\d+L, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(item_id#\d+L, other_id", plan)
+
+
+def test_interactions_never_parse_times(spark, scratch):
+    # A table of its own, for which no typed lines have been written.
+    spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet").write.parquet(f"{scratch}/invoice_lines.parquet")
+    assert "make_timestamp" not in _plan(R.interactions(spark, scratch))
+    schema = _plan(R.interactions(spark, scratch)).split("ReadSchema", 1)[1].split(">", 1)[0]
+    assert "invoice_date" not in schema
