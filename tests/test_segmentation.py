@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
+from tillwise.operators import kmeans
 from tillwise.operators import silhouette as sil
 from tillwise.operators.kmeans import fit_kmeans, fit_sweep
 from tillwise.operators.segmentation import (
@@ -172,3 +173,14 @@ def test_welch_degenerate_and_missing_columns(spark):
     assert (row["n_a"], row["n_b"], row["t"], row["dof"], row["p_value"]) == (2, 2, None, None, None)
     with pytest.raises(ValueError):
         welch_ttest(df, "gender", "v", "a", "b")
+
+
+def test_a_step_sums_up_the_members_of_each_cluster(spark):
+    rows = [("a", 0.0, 0.0, 0.0), ("b", 2.0, 0.0, 0.0), ("c", 1.0, 0.0, 0.0), ("d", 5.0, 1.0, 0.0), ("e", 5.0, -1.0, 0.0)]
+    points = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double").repartition(3)
+    # c is as far from cluster 0 as from 1, and no point is near cluster 2.
+    centroids = ((1, 2.0, 0.0, 0.0), (0, 0.0, 0.0, 0.0), (2, 99.0, 0.0, 0.0), (3, 5.0, 0.0, 0.0))
+    steps = {r["cluster"]: (r["n"], r["z_recency"], r["z_frequency"], r["cost"]) for r in kmeans._step(points, centroids)}
+    assert steps == {0: (2, 0.5, 0.0, 1.0), 1: (1, 2.0, 0.0, 0.0), 3: (2, 5.0, 0.0, 2.0)}
+    assert kmeans.inertia(points, centroids) == 3.0
+    assert kmeans._farthest_point(points, centroids) == (1.0, 0.0, 0.0)
