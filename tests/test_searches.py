@@ -52,3 +52,13 @@ def test_empty_tables(spark):
     assert searches.correct_searches(nothing, names).count() == 0
     some = spark.createDataFrame([(1, "red mug")], "search_id bigint, typed string")
     assert [tuple(r) for r in searches.correct_searches(some, names.limit(0)).collect()] == [("red mug", 1, None, None)]
+
+
+def test_texts_are_filed_as_hashes_in_many_tasks(spark):
+    names = spark.createDataFrame([("red mug",), ("tea tin",)], "name string").distinct()
+    filed = searches.filed(names, "name", False)
+    assert dict(filed.dtypes) == {"name_id": "bigint", "key": "bigint"}
+    assert filed.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Two names are few, but each has many keys, which must not be broadcast.
+    found = searches.similar_names(names.withColumnRenamed("name", "typed"), names)
+    assert "SortMergeJoin [key" in found._jdf.queryExecution().executedPlan().toString()

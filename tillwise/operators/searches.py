@@ -48,7 +48,10 @@ def _third(text: Column, length: Column, part: int, shift: int = 0) -> Column:
 
 
 def filed(texts: DataFrame, column: str, searched: bool) -> DataFrame:
-    """``key, <column>``: each text under all its keys. Searched texts also allow for the lengths that edits give."""
+    """``key, <column>_id``: the hash of each text under all its keys, which are hashes too.
+
+    Searched texts also allow for the lengths that edits give.
+    """
     text, length = F.col(column), F.length(column)
     if searched:
         moves = range(-EDITS, EDITS + 1)
@@ -59,19 +62,26 @@ def filed(texts: DataFrame, column: str, searched: bool) -> DataFrame:
         short, long = length <= LONG, length > LONG
     none = F.array().cast("array<string>")
     # One text gives hundreds of keys, so the work is dealt by the number of texts, not their bytes.
+    # Texts that are already dealt by their value, as distinct ones are, would be left in few tasks.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = F.concat(F.when(short, _shortened(text)).otherwise(none), F.when(long, thirds).otherwise(none))
-    return texts.repartition(tasks, column).select(column, F.explode(F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))).alias("key"))
+    hashes = F.array_distinct(F.transform(keys, lambda k: F.xxhash64(k)))
+    return texts.repartition(tasks, F.xxhash64(column)).select(F.xxhash64(column).alias(f"{column}_id"), F.explode(hashes).alias("key"))
 
 
 def similar_names(typed: DataFrame, names: DataFrame) -> DataFrame:
     """``typed, name, edits`` for all texts at most two edits apart. Both inputs hold distinct texts.
 
-    An edit inserts, deletes or replaces one character.
+    An edit inserts, deletes or replaces one character. Texts meet as hashes, since each is filed
+    hundreds of times; whether two are close is decided by the texts themselves.
     """
     equal = typed.join(names, F.col("typed") == F.col("name")).withColumn("edits", F.lit(0))
-    met = filed(typed, "typed", True).join(filed(names, "name", False), "key").filter("typed != name").select("typed", "name").distinct()
-    near = met.withColumn("edits", F.levenshtein("typed", "name", EDITS)).filter("edits >= 0")
+    # The planner takes the keys for as few as the names, and would broadcast them all.
+    met = filed(typed, "typed", True).join(filed(names, "name", False).hint("merge"), "key").filter("typed_id != name_id")
+    met = met.select("typed_id", "name_id").distinct()
+    for texts, column in ((typed, "typed"), (names, "name")):
+        met = met.join(texts.select(F.xxhash64(column).alias(f"{column}_id"), column), f"{column}_id")
+    near = met.select("typed", "name", F.levenshtein("typed", "name", EDITS).alias("edits")).filter("edits >= 0")
     return equal.unionByName(near)
 
 
