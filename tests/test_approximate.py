@@ -1,10 +1,13 @@
 """Approximate reports stay within their error bounds of the exact ones."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
-from tillwise.operators import approximate
+from tillwise.operators import approximate, tiles
 from tillwise.plans import recommend_reports as R
 from tillwise.plans import sales_reports as S
 from tillwise.plans.inputs import clean_lines
@@ -75,3 +78,22 @@ def test_every_item_gets_a_full_list(spark):
     found = approximate.approx_recommend(spark.createDataFrame(rows, "customer_id string, item string, value double"))
     assert {(r["item"], r["count"]) for r in found.groupBy("item").count().collect()} == {(f"item{i}", 5) for i in range(7)}
 
+
+def test_candidates_are_compared_without_copying_entries_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "SIDE", 4)
+    monkeypatch.setattr(tiles, "ROW_ENTRIES", 5)
+    monkeypatch.setattr(tiles, "CELLS", 20)
+    rng = np.random.default_rng(3)
+    matrix = np.where(rng.random((25, 30)) < 0.2, rng.integers(1, 9, (25, 30)), 0).astype(float)
+    matrix[rng.integers(0, 25, 30), np.arange(30)] = 2
+    rows = [(f"c{c}", f"item{i}", float(matrix[c, i])) for c, i in zip(*map(np.ndarray.tolist, np.nonzero(matrix)))]
+    inter = spark.createDataFrame(rows, "customer_id string, item string, value double")
+    listed = [(i, int(j)) for i in range(30) for j in rng.choice(30, 6, replace=False) if i != j]
+    pairs = spark.createDataFrame([(f"item{i}", f"item{j}") for i, j in listed], "item string, other string")
+
+    found = approximate.exact_cosine(inter, pairs)
+    norms = np.linalg.norm(matrix, axis=0)
+    expected = {(f"item{i}", f"item{j}"): matrix[:, i] @ matrix[:, j] / (norms[i] * norms[j]) for i, j in listed}
+    assert {(r[0], r[1]): r[2] for r in found.collect()} == pytest.approx(expected, rel=1e-12)
+    assert found.count() == len(listed) and 0 in expected.values()
+    assert not re.search(r"Join \[[^\]]*customer_id", found._jdf.queryExecution().executedPlan().toString())
